@@ -95,3 +95,26 @@ def encode_wire() -> Column:
     written as empty text so the remaining fields keep their positions.
     """
     return F.concat_ws("\t", *[F.coalesce(F.col(name).cast("string"), F.lit("")) for name in EVENT_COLUMNS])
+
+
+# DuckDB SQL of the same rule over a view named ``topic_records``: every record
+# with its fields (``f``, 1-based) and ``reject_reason``.
+PARSED_TOPIC_LINES_SQL = """
+SELECT topic, "partition", "offset", "timestamp", value, f,
+       CASE WHEN value IS NULL OR len(f) <> 9 THEN 'field_count'
+            WHEN NOT (regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+                      AND regexp_full_match(f[7], '[+-]?[0-9]+') AND TRY_CAST(f[7] AS INTEGER) IS NOT NULL)
+            THEN 'bad_number' END AS reject_reason
+FROM (SELECT *, string_split(regexp_replace(value, '\\t+$', ''), chr(9)) AS f FROM topic_records)
+"""
+
+# DuckDB SQL: the valid lines of ``topic_records`` as typed events with their
+# hourly bucket and record position.
+VALID_TOPIC_EVENTS_SQL = f"""
+SELECT topic, "partition", "offset", "timestamp",
+       TRY_CAST(f[1] AS BIGINT) AS timestamp_ms,
+       f[2] AS referrer, f[3] AS action, f[4] AS previous_page, f[5] AS visitor, f[6] AS geo,
+       TRY_CAST(f[7] AS INTEGER) AS time_spent_seconds, f[8] AS sub_page, f[9] AS site,
+       TRY_CAST(f[1] AS BIGINT) - TRY_CAST(f[1] AS BIGINT) % 3600000 AS timestamp_bucket
+FROM ({PARSED_TOPIC_LINES_SQL}) WHERE reject_reason IS NULL
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sitepulse.config import BUCKET_MS
+from sitepulse.functions.wire import VALID_TOPIC_EVENTS_SQL
 from sitepulse.operators.aggregates import actions_by_bucket, unique_visitors_by_bucket, visitor_estimates
 from sitepulse.operators.ingest import valid_records
 from sitepulse.operators.serving import site_actions_additive, site_actions_disjoint, unique_visitors_answer
@@ -92,3 +93,56 @@ def lambda_unique_visitors_as_of(spark: SparkSession, tables_dir: str, *, now_ms
     """Positive index: each site's newest exact batch bucket before now - i buckets."""
     return unique_visitors(batch_visitors_view(spark, tables_dir), speed_visitors_view(spark, tables_dir),
                            i=i, now_ms=now_ms, site=site)
+
+
+# ------------------------------------------------------------ DuckDB SQL
+
+_VIEWS_CTE = f"""
+batch AS (
+  SELECT site, timestamp_bucket, count_if(action = 'add_to_favorites') AS fav_count,
+         count_if(action = 'comment') AS comm_count, count_if(action = 'page_view') AS view_count
+  FROM master_events GROUP BY site, timestamp_bucket),
+speed AS (
+  SELECT site, timestamp_bucket, count_if(action = 'add_to_favorites') AS fav_count,
+         count_if(action = 'comment') AS comm_count, count_if(action = 'page_view') AS view_count
+  FROM ({VALID_TOPIC_EVENTS_SQL}) GROUP BY site, timestamp_bucket)
+"""
+
+# Additive merge at 2025-06-15 23:30 UTC over 120 buckets.
+LAMBDA_SITE_ACTIONS_ADDITIVE_SQL = f"""
+WITH {_VIEWS_CTE},
+rolled AS (
+  SELECT site, min(timestamp_bucket) AS timestamp_bucket, sum(fav_count) AS fav_count,
+         sum(comm_count) AS comm_count, sum(view_count) AS view_count, 0 AS layer
+  FROM batch WHERE timestamp_bucket > 1750030200000 - 120 * 3600000 GROUP BY site),
+newest AS (
+  SELECT site, timestamp_bucket, fav_count, comm_count, view_count, 1 AS layer FROM speed
+  QUALIFY row_number() OVER (PARTITION BY site ORDER BY timestamp_bucket DESC) = 1),
+both_layers AS (SELECT * FROM rolled UNION ALL SELECT * FROM newest)
+SELECT site, arg_min(timestamp_bucket, layer) AS timestamp_bucket,
+       CAST(sum(fav_count) AS BIGINT) AS fav_count, CAST(sum(comm_count) AS BIGINT) AS comm_count,
+       CAST(sum(view_count) AS BIGINT) AS view_count
+FROM both_layers GROUP BY site
+"""
+
+# Disjoint merge at 2025-06-15 23:30 UTC over 120 buckets, horizon 2025-06-12 00:00.
+LAMBDA_SITE_ACTIONS_DISJOINT_SQL = f"""
+WITH {_VIEWS_CTE},
+kept AS (
+  SELECT * FROM batch WHERE timestamp_bucket < 1749686400000
+  UNION ALL SELECT * FROM speed WHERE timestamp_bucket >= 1749686400000)
+SELECT site, min(timestamp_bucket) AS timestamp_bucket,
+       CAST(sum(fav_count) AS BIGINT) AS fav_count, CAST(sum(comm_count) AS BIGINT) AS comm_count,
+       CAST(sum(view_count) AS BIGINT) AS view_count
+FROM kept WHERE timestamp_bucket > 1750030200000 - 120 * 3600000 GROUP BY site
+"""
+
+# Exact visitors as of 100 buckets before 2025-06-15 23:30 UTC.
+LAMBDA_UNIQUE_VISITORS_AS_OF_SQL = """
+WITH v AS (
+  SELECT site, timestamp_bucket, CAST(count(DISTINCT visitor) AS BIGINT) AS unique_visitors
+  FROM master_events GROUP BY site, timestamp_bucket)
+SELECT site, timestamp_bucket, unique_visitors FROM v
+WHERE timestamp_bucket < 1750030200000 - 100 * 3600000
+QUALIFY row_number() OVER (PARTITION BY site ORDER BY timestamp_bucket DESC) = 1
+"""

@@ -52,5 +52,26 @@ def remove_own(spark: SparkSession, path: str) -> None:
 
 
 def has_data(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` is a folder that a Spark write has committed to."""
-    return exists(spark, f"{path.rstrip('/')}/_SUCCESS") or exists(spark, f"{path.rstrip('/')}/_spark_metadata")
+    """True when ``path`` is a table folder a Spark write has committed to:
+    it has a success marker or at least one visible (data or partition) entry."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return False
+    if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")):
+        return True
+    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
+def single_file_glob(path: str) -> str:
+    """A glob that matches exactly the file ``path``.
+
+    A file stream watches a folder or a glob; a glob over one existing file
+    lets a single landed file be consumed as a stream.
+    """
+    head, last = path[:-1], path[-1]
+    return f"{head}[{last}]"
