@@ -20,18 +20,36 @@ from sitepulse.functions.timeutil import hour_bucket
 from sitepulse.schemas import EVENT_COLUMNS, EVENT_FIELDS
 
 FIELD_COUNT = 9
-# Trailing tab characters, anchored at the very end of the text.
-TRAILING_TABS = r"\t+\z"
+TAB = "\t"
 # An optional sign followed by ASCII digits, and nothing else.
 SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
 
 REJECT_FIELD_COUNT = "field_count"
 REJECT_BAD_NUMBER = "bad_number"
 
+# The optimizer copies parse expressions into every pushed-down predicate (a
+# filter on the bucket lands inside the parse), so the fields that predicates
+# use -- event time and time spent -- are cut out with cheap byte-level
+# ``substring_index`` calls; the text fields come from one split per line.
 
-def wire_fields(value: Column) -> Column:
-    """Array of fields of a line, trailing tabs removed first."""
-    return F.split(F.regexp_replace(value, TRAILING_TABS, ""), "\t", -1)
+
+def stripped_line(value: Column) -> Column:
+    """The line without its trailing tab characters."""
+    return F.rtrim(value, F.lit(TAB))
+
+
+def wire_field(line: Column, position: int) -> Column:
+    """Field ``position`` (1-based) of a stripped line of exactly nine fields."""
+    if position == 1:
+        return F.substring_index(line, TAB, 1)
+    if position == FIELD_COUNT:
+        return F.substring_index(line, TAB, -1)
+    return F.substring_index(F.substring_index(line, TAB, position), TAB, -1)
+
+
+def has_nine_fields(line: Column) -> Column:
+    """Exactly nine tab-separated fields (Java's single-character split path)."""
+    return F.size(F.split(line, TAB, -1)) == F.lit(FIELD_COUNT)
 
 
 def signed_integer(text: Column, type_name: str) -> Column:
@@ -39,17 +57,42 @@ def signed_integer(text: Column, type_name: str) -> Column:
     return F.when(text.rlike(SIGNED_DIGITS), text.try_cast(type_name))
 
 
-def _parse_columns(fields: Column) -> dict[str, Column]:
-    columns: dict[str, Column] = {}
-    for position, (name, dtype) in enumerate(EVENT_FIELDS):
-        text = F.get(fields, position)
+def reject_reason(value: Column) -> Column:
+    """NULL for a valid line, else ``field_count`` or ``bad_number``."""
+    line = stripped_line(value)
+    numbers_ok = (signed_integer(wire_field(line, 1), "bigint").isNotNull()
+                  & signed_integer(wire_field(line, 7), "int").isNotNull())
+    return (F.when(value.isNull() | ~has_nine_fields(line), F.lit(REJECT_FIELD_COUNT))
+            .when(~numbers_ok, F.lit(REJECT_BAD_NUMBER)))
+
+
+def event_expressions(value: Column, bucket_ms: int = BUCKET_MS,
+                      fields: Column | None = None) -> list[tuple[str, Column]]:
+    """``(name, expression)`` of the nine typed event columns and
+    ``timestamp_bucket`` of a valid line.
+
+    Event time comes from a cheap cut of the first field (filters on time or
+    bucket get copied into scans). The text fields come from ``fields``, the
+    line split once into an array, when given.
+    """
+    line = stripped_line(value)
+    exprs = []
+    for position, (name, _) in enumerate(EVENT_FIELDS, start=1):
         if name == "timestamp_ms":
-            columns[name] = signed_integer(text, "bigint")
+            exprs.append((name, signed_integer(wire_field(line, 1), "bigint")))
         elif name == "time_spent_seconds":
-            columns[name] = signed_integer(text, "int")
+            exprs.append((name, signed_integer(wire_field(line, 7), "int")))
+        elif fields is not None:
+            exprs.append((name, F.get(fields, position - 1)))
         else:
-            columns[name] = text
-    return columns
+            exprs.append((name, wire_field(line, position)))
+    exprs.append(("timestamp_bucket", hour_bucket(signed_integer(wire_field(line, 1), "bigint"), bucket_ms)))
+    return exprs
+
+
+def split_fields(value: Column) -> Column:
+    """The stripped line split on tabs, once."""
+    return F.split(stripped_line(value), TAB, -1)
 
 
 def parse_wire(df: DataFrame, value: str = "value", bucket_ms: int = BUCKET_MS,
@@ -60,32 +103,19 @@ def parse_wire(df: DataFrame, value: str = "value", bucket_ms: int = BUCKET_MS,
     Every input row gives one output row. For rejected rows the ten event
     columns are NULL and ``reject_reason`` says why.
     """
-    fields = "__fields"
-    parsed = df.select(*keep, F.col(value).alias("__value"), wire_fields(F.col(value)).alias(fields))
-    typed = _parse_columns(F.col(fields))
-    shape_ok = F.col("__value").isNotNull() & (F.size(F.col(fields)) == F.lit(FIELD_COUNT))
-    numbers_ok = typed["timestamp_ms"].isNotNull() & typed["time_spent_seconds"].isNotNull()
-    staged = parsed.select(
-        *keep,
-        F.when(~shape_ok | F.col("__value").isNull(), F.lit(REJECT_FIELD_COUNT))
-        .when(~numbers_ok, F.lit(REJECT_BAD_NUMBER))
-        .alias("reject_reason"),
-        *[F.when(shape_ok, expr).alias(name) for name, expr in typed.items()],
-    )
+    staged = df.select(*keep, F.col(value).alias("__value"), reject_reason(F.col(value)).alias("reject_reason"))
     valid = F.col("reject_reason").isNull()
-    return staged.select(
-        *keep,
-        "reject_reason",
-        *[F.when(valid, F.col(name)).alias(name) for name in EVENT_COLUMNS],
-        F.when(valid, hour_bucket(F.col("timestamp_ms"), bucket_ms)).alias("timestamp_bucket"),
-    )
+    return staged.select(*keep, "reject_reason", *[
+        F.when(valid, expr).alias(name) for name, expr in event_expressions(F.col("__value"), bucket_ms)])
 
 
 def valid_events(df: DataFrame, value: str = "value", bucket_ms: int = BUCKET_MS,
                  keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """Only the valid lines, parsed into event columns plus ``timestamp_bucket``."""
-    parsed = parse_wire(df, value, bucket_ms, keep)
-    return parsed.where(F.col("reject_reason").isNull()).drop("reject_reason")
+    split = df.where(reject_reason(F.col(value)).isNull()).select(
+        *keep, F.col(value).alias("__value"), split_fields(F.col(value)).alias("__fields"))
+    return split.select(*keep, *[expr.alias(name) for name, expr in
+                                 event_expressions(F.col("__value"), bucket_ms, F.col("__fields"))])
 
 
 def encode_wire() -> Column:

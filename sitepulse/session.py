@@ -36,7 +36,7 @@ def build_session(master: str | None = None, app_name: str = "sitepulse",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     for key, value in SCALE_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
