@@ -49,9 +49,11 @@ def upsert_view(spark: SparkSession, rows: DataFrame, path: str, schema: StructT
     New rows replace old ones whole; counts are never added. Only the days
     touched by ``rows`` are read and rewritten.
     """
-    create_view_table(spark, path, schema)
     fresh = _with_partition(rows, schema).persist()
     try:
+        if not files.has_data(spark, path):
+            fresh.write.mode("overwrite").partitionBy(VIEW_PARTITION).parquet(path)
+            return
         # Touched days form a small, time-bounded list; used as a static
         # partition filter so only those folders are read.
         days = [r[0] for r in fresh.select(VIEW_PARTITION).distinct().collect()]
@@ -59,6 +61,11 @@ def upsert_view(spark: SparkSession, rows: DataFrame, path: str, schema: StructT
             return
         stored = (spark.read.schema(StructType(schema.fields + [_day_field()])).parquet(path)
                   .where(F.col(VIEW_PARTITION).isin(days)))
+        if stored.isEmpty():
+            # Nothing stored for these days: the new rows are the whole content.
+            (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy(VIEW_PARTITION).parquet(path))
+            return
         kept = stored.join(fresh.select(*key), list(key), "left_anti")
         merged = kept.unionByName(fresh)
         staging = f"{path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
