@@ -42,47 +42,61 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     )
 
 
-def lineage_coverage(master: DataFrame) -> DataFrame:
+# Width, in offsets, of the blocks that split a partition's ranges for ordering.
+OFFSET_BLOCK = 1 << 20
+
+
+def lineage_coverage(master: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     """Per source partition: rows, distinct micro-batch ranges, ranges that
     overlap another range, the extremes, and offsets no range covers.
 
     Ranges are first reduced to distinct ``[from, until)`` pairs (one per
-    micro-batch, not per event). Ordered by start, a range overlaps an earlier
-    one when the running maximum end of the earlier ranges passes its start,
-    and a later one when the next range starts before its end. The same running
-    maximum marks where islands of overlapping ranges begin, which gives the
-    size of the union.
+    micro-batch, not per event) and ordered by start. With ``M`` the largest
+    end among earlier ranges, a range overlaps an earlier one when
+    ``M > from``, overlaps a later one when the next start is below its end,
+    and adds ``max(0, until - max(from, M))`` new offsets to the union.
+
+    The ordering is split into blocks of starting offsets: ``M`` and the next
+    start combine a per-block running value with the maximum end of all
+    earlier blocks and the minimum start of all later blocks (one row per
+    block), so no task orders a whole partition's history.
     """
     rows = master.groupBy("kafka_partition").agg(F.count(F.lit(1)).alias("rows"))
-    ranges = (master.select("kafka_partition", "from_offset", "until_offset").distinct()
-              .where(F.col("from_offset").isNotNull() & F.col("until_offset").isNotNull()))
-    by_start = Window.partitionBy("kafka_partition").orderBy("from_offset", "until_offset")
-    before = by_start.rowsBetween(Window.unboundedPreceding, -1)
     nonempty = F.col("until_offset") > F.col("from_offset")
-    flagged = (ranges
-               .withColumn("__prev_end", F.max(F.when(nonempty, F.col("until_offset"))).over(before))
-               .withColumn("__next_start", F.min(F.when(nonempty, F.col("from_offset"))).over(
-                   by_start.rowsBetween(1, Window.unboundedFollowing)))
-               .withColumn("__overlaps", nonempty & (
-                   F.coalesce(F.col("__prev_end") > F.col("from_offset"), F.lit(False))
-                   | F.coalesce(F.col("__next_start") < F.col("until_offset"), F.lit(False))))
-               .withColumn("__island_start", nonempty & F.coalesce(
-                   F.col("__prev_end") <= F.col("from_offset"), F.lit(True))))
-    # Island ids: running count of island starts; union size = sum of island spans.
-    islands = (flagged.where(nonempty)
-               .withColumn("__island", F.sum(F.col("__island_start").cast("int")).over(
-                   by_start.rowsBetween(Window.unboundedPreceding, 0)))
-               .groupBy("kafka_partition", "__island")
-               .agg((F.max("until_offset") - F.min("from_offset")).alias("__span"))
-               .groupBy("kafka_partition").agg(F.sum("__span").alias("__covered")))
-    summary = flagged.groupBy("kafka_partition").agg(
+    ranges = (master.select("kafka_partition", "from_offset", "until_offset").distinct()
+              .where(F.col("from_offset").isNotNull() & F.col("until_offset").isNotNull())
+              .withColumn("__block", F.col("from_offset") - F.pmod(F.col("from_offset"), F.lit(block))))
+    live = ranges.where(nonempty)
+    blocks = live.groupBy("kafka_partition", "__block").agg(
+        F.max("until_offset").alias("__block_end"), F.min("from_offset").alias("__block_start"))
+    by_block = Window.partitionBy("kafka_partition").orderBy("__block")
+    around = blocks.select(
+        "kafka_partition", "__block",
+        F.max("__block_end").over(by_block.rowsBetween(Window.unboundedPreceding, -1)).alias("__end_before"),
+        F.min("__block_start").over(by_block.rowsBetween(1, Window.unboundedFollowing)).alias("__start_after"))
+    in_block = Window.partitionBy("kafka_partition", "__block").orderBy("from_offset", "until_offset")
+    swept = (live.join(around, ["kafka_partition", "__block"], "left")
+             .withColumn("__prev_end", F.greatest(
+                 F.max("until_offset").over(in_block.rowsBetween(Window.unboundedPreceding, -1)),
+                 F.col("__end_before")))
+             .withColumn("__next_start", F.least(
+                 F.min("from_offset").over(in_block.rowsBetween(1, Window.unboundedFollowing)),
+                 F.col("__start_after")))
+             .select(
+                 "kafka_partition",
+                 (F.coalesce(F.col("__prev_end") > F.col("from_offset"), F.lit(False))
+                  | F.coalesce(F.col("__next_start") < F.col("until_offset"), F.lit(False))).alias("__overlaps"),
+                 F.greatest(F.col("until_offset") - F.greatest(F.col("from_offset"), F.coalesce(
+                     F.col("__prev_end"), F.col("from_offset"))), F.lit(0)).alias("__new")))
+    covered = swept.groupBy("kafka_partition").agg(
+        F.count_if(F.col("__overlaps")).alias("overlapping_ranges"), F.sum("__new").alias("__covered"))
+    summary = ranges.groupBy("kafka_partition").agg(
         F.count(F.lit(1)).alias("ranges"),
-        F.count_if(F.col("__overlaps")).alias("overlapping_ranges"),
         F.min("from_offset").alias("min_from_offset"),
         F.max("until_offset").alias("max_until_offset"),
     )
     return (rows.join(summary, "kafka_partition", "left")
-            .join(islands, "kafka_partition", "left")
+            .join(covered, "kafka_partition", "left")
             .select(
                 "kafka_partition", "rows",
                 F.coalesce(F.col("ranges"), F.lit(0)).alias("ranges"),

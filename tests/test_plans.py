@@ -39,3 +39,10 @@ def test_batch_bucket_filter_reaches_the_scan(spark, sf001):
 def test_topic_scan_reads_only_the_value(spark, sf001):
     plan = plan_of(lambda_serving.speed_actions_view(spark, sf001))
     assert "ReadSchema: struct<value:string>" in plan
+
+
+@pytest.mark.parametrize("job", [reports.slowest_requests_top_k, reports.site_top_k_daily],
+                         ids=["slowest_requests_top_k", "site_top_k_daily"])
+def test_top_k_is_limited_before_the_shuffle(spark, sf001, job):
+    plan = plan_of(job(spark, sf001))
+    assert "WindowGroupLimit" in plan and ", Partial" in plan
