@@ -69,7 +69,8 @@ def unique_visitors(batch_view: DataFrame, speed_view: DataFrame, *, i: int = 0,
 
 def lambda_site_actions_additive(spark: SparkSession, tables_dir: str, *, now_ms: int = LAMBDA_NOW_MS,
                                  n: int = 120, site: str | None = None) -> DataFrame:
-    """Site actions the way the original lambda backend adds layers."""
+    """Site actions with the additive merge: batch rows in the lookback plus
+    each site's newest speed row, unfiltered."""
     return site_actions(batch_actions_view(spark, tables_dir), speed_actions_view(spark, tables_dir),
                         n=n, now_ms=now_ms, site=site, merge="additive")
 

@@ -31,7 +31,7 @@ URIS = [
 ]
 
 
-def reference_parse(uri: str):
+def plain_parse(uri: str):
     path, _, query = uri.partition("?")
     segments = (path[1:] if path.startswith("/") else path).split("/")
     backend = segments[0]
@@ -59,10 +59,10 @@ def reference_parse(uri: str):
     return backend, question, site, param
 
 
-def test_parse_matches_reference(spark):
+def test_parse_matches_plain_python(spark):
     log = spark.createDataFrame([(T, "s1", 200, "GET", uri, 5) for uri in URIS], REQUEST_LOG)
     got = [tuple(r[1:5]) for r in parse_requests(log).collect()]
-    assert got == [reference_parse(uri) for uri in URIS]
+    assert got == [plain_parse(uri) for uri in URIS]
 
 
 def nearest_rank(values, p):
