@@ -24,6 +24,7 @@ def changed(position, value):
     return line(fields)
 
 
+# Lines made up for the test; most are deliberately malformed.
 CASES = [
     ("none", line(BASE), None),
     ("two trailing tabs", line(BASE) + "\t\t", None),
