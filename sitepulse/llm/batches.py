@@ -46,3 +46,18 @@ def flat_map_rows(table: DataFrame, make_rows: Callable[[], Callable[..., Iterab
                 [pa.array(list(v), type=field.type) for v, field in zip(values, target, strict=True)], schema=target)
 
     return table.mapInArrow(run, columns)
+
+
+def keep_rows(docs: DataFrame, make_test: Callable[[], Callable[[str | None], bool]]) -> DataFrame:
+    """The rows whose ``text`` passes a test; all columns and types stay as they are.
+
+    ``make_test`` runs once in each task and returns the test.
+    """
+    at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        test = make_test()
+        for batch in batches:
+            yield batch.filter(pa.array([test(text) for text in batch.column(at).to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
