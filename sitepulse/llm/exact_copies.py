@@ -107,10 +107,10 @@ def find_copies(docs: DataFrame, index: str) -> DataFrame:
     A null text counts as empty, and all empty texts are copies of each other. Rows
     that repeat a ``doc_id`` with the same text all carry the same answer.
     """
-    spark = docs.sparkSession
     bare = without_spaces(F.col("text"))
     keyed = docs.select("doc_id", F.xxhash64(bare).alias("key"), F.sha2(bare.cast("binary"), 256).alias("text_sha256"))
-    return (keyed.join(spark.read.parquet(index).drop("bucket"), ["key", "text_sha256"])
+    entry = f"key bigint, text_sha256 string, keep_id {docs.schema['doc_id'].dataType.simpleString()}, group_size bigint"
+    return (keyed.join(docs.sparkSession.read.schema(entry).parquet(index), ["key", "text_sha256"])
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                     "text_sha256"))
 

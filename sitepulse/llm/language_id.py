@@ -207,7 +207,13 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose language is known with at least ``least_score``."""
+    """The rows of ``docs`` whose language is known with at least ``least_score``.
+
+    Rows without a letter go. A model that learned no language keeps every row.
+    """
+    if not model.languages:
+        return docs
+
     def make() -> Callable[[str | None], bool]:
         letters = Letters()
 

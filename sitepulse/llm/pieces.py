@@ -26,27 +26,13 @@ import ahocorasick
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
-from sitepulse.llm.batches import map_rows, read_documents
+from sitepulse.llm.batches import add_columns, map_rows, read_documents
+from sitepulse.llm.remembered import Remembered
 
 SPACE = "▁"  # stands for a space in pieces
 REMEMBERED_WORDS = 1_000_000
 
 
-class _Remembered(dict):
-    """Results of a function of one value, kept up to a limit and then begun anew."""
-
-    def __init__(self, compute, limit: int):
-        super().__init__()
-        self.compute, self.limit = compute, limit
-
-    def __missing__(self, key):
-        found = self.compute(key)
-        if len(self) >= self.limit:
-            self.clear()
-        self[key] = found
-        return found
-
-
 class PieceEncoder:
     """Encodes text as the SentencePiece library does with the same byte-pair model."""
 
@@ -67,7 +53,7 @@ class PieceEncoder:
         spans_words = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
         self.words = re.compile(".+" if spans_words else f"{SPACE}+[^{SPACE}]*", re.DOTALL)
         self.joined = {pair for piece in self.ids for pair in zip(piece, piece[1:], strict=False)}
-        self.after = _Remembered(lambda before: _Remembered(lambda piece: self.follows(before, piece), len(self.ids)),
+        self.after = Remembered(lambda before: Remembered(lambda piece: self.follows(before, piece), len(self.ids)),
                                  len(self.ids))
 
     def merged(self, text: str) -> list[str]:
@@ -138,7 +124,7 @@ class PieceEncoder:
         return self.library.decode(ids)
 
 
-class WordMemory(_Remembered):
+class WordMemory(Remembered):
     """Encodes texts word by word; a word's ids are kept as packed bytes."""
 
     def __init__(self, encoder: PieceEncoder):
@@ -167,21 +153,19 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """``docs`` with two more columns: ``piece_ids`` (array of int) and ``decoded`` text.
 
     A null text counts as empty: no ids and an empty decoded text. Rows are
-    independent, so repeated rows and equal ids are encoded alike.
+    independent, so repeated rows are encoded alike. Columns that already have one of
+    the two names are replaced.
     """
     def make():
         encoder = PieceEncoder(model)
         words = WordMemory(encoder)
 
-        def encode(*row):
-            ids = words.ids(row[at] or "")
-            return (*row, ids, encoder.decode(ids))
+        def encode(text):
+            ids = words.ids(text or "")
+            return ids, encoder.decode(ids)
         return encode
 
-    docs = docs.drop("piece_ids", "decoded")
-    at = docs.columns.index("text")
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return map_rows(docs, make, f"{ddl}, piece_ids array<int>, decoded string")
+    return add_columns(docs, make, "piece_ids array<int>, decoded string")
 
 
 def encoding_digests(docs: DataFrame, model: bytes) -> DataFrame:
