@@ -110,9 +110,16 @@ def parse_wire(df: DataFrame, value: str = "value", bucket_ms: int = BUCKET_MS,
 
 
 def valid_events(df: DataFrame, value: str = "value", bucket_ms: int = BUCKET_MS,
-                 keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
-    """Only the valid lines, parsed into event columns plus ``timestamp_bucket``."""
-    split = df.where(reject_reason(F.col(value)).isNull()).select(
+                 keep: tuple[str, ...] | list[str] = (), strict: bool = False) -> DataFrame:
+    """Only the valid lines, parsed into event columns plus ``timestamp_bucket``.
+
+    With ``strict`` a bad number in a line of nine fields raises an error.
+    """
+    reason = reject_reason(F.col(value))
+    if strict:
+        bad = F.raise_error(F.concat(F.lit("bad number in line: "), F.col(value))).cast("string")
+        reason = F.when(reason == F.lit(REJECT_BAD_NUMBER), bad).otherwise(reason)
+    split = df.where(reason.isNull()).select(
         *keep, F.col(value).alias("__value"), split_fields(F.col(value)).alias("__fields"))
     return split.select(*keep, *[expr.alias(name) for name, expr in
                                  event_expressions(F.col("__value"), bucket_ms, F.col("__fields"))])

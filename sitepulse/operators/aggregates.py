@@ -35,11 +35,6 @@ def batch_views(events: DataFrame, key: tuple[str, ...] = VIEW_KEY) -> DataFrame
     return events.groupBy(*key).agg(*action_counts(), F.count_distinct("visitor").alias("unique_visitors"))
 
 
-def speed_views(events: DataFrame, key: tuple[str, ...] = VIEW_KEY, lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """Both speed views in one aggregate: action counts and a sketch estimate."""
-    return events.groupBy(*key).agg(*action_counts(), visitor_estimate("visitor", lg_k).alias("unique_visitors"))
-
-
 def visitor_estimates(events: DataFrame, key: tuple[str, ...] = VIEW_KEY, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Approximate distinct visitors per key from a sketch."""
     return events.groupBy(*key).agg(visitor_estimate("visitor", lg_k).alias("unique_visitors"))

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitepulse.config import DAY_MS
+from sitepulse.config import BUCKET_MS
 
 
 def _block(pos: str, width: int):
@@ -31,7 +31,7 @@ def _block(pos: str, width: int):
 
 def step_sum_at(deltas: DataFrame, probes: DataFrame, *, group: list[str], values: list[str],
                 pos: str = "pos", probe_id: str = "probe_id", inclusive: bool = True,
-                block_ms: int = DAY_MS) -> DataFrame:
+                block_ms: int = BUCKET_MS) -> DataFrame:
     """For each probe ``(group..., probe_id, pos)``: the sums of ``values`` over
     deltas ``(group..., pos, values...)`` of the same group at positions
     ``<= pos`` (``inclusive``) or ``< pos``. Returns ``group..., probe_id`` and

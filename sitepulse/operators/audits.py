@@ -112,14 +112,13 @@ def late_arrivals(events: DataFrame, late_after_ms: int = 2 * BUCKET_MS) -> Data
     ``late_after_ms`` after the bucket start), future-dated ones and the
     largest publish delay.
 
-    Differences use ``try_subtract``: a bogus event time far from the publish
-    time gives NULL instead of overflowing.
+    A bogus event time far from the publish time is late or future-dated like
+    any other; only its delay, which no 64-bit number holds, is left out.
     """
     publish = epoch_ms(F.col("timestamp"))
     return events.groupBy("timestamp_bucket").agg(
         F.count(F.lit(1)).alias("events"),
-        F.count_if(F.try_subtract(publish, F.col("timestamp_bucket")) > F.lit(int(late_after_ms))).alias(
-            "late_events"),
+        F.count_if(F.col("timestamp_bucket") < publish - F.lit(int(late_after_ms))).alias("late_events"),
         F.count_if(F.col("timestamp_ms") > publish).alias("future_events"),
         F.max(F.try_subtract(publish, F.col("timestamp_ms"))).alias("max_delay_ms"),
     )

@@ -25,9 +25,12 @@ def parse_records(records: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFrame:
 
 
 def valid_records(records: DataFrame, bucket_ms: int = BUCKET_MS,
-                  keep: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
-    """Valid lines only, as event columns plus ``timestamp_bucket`` and ``keep``."""
-    return valid_events(records, "value", bucket_ms, keep=keep)
+                  keep: tuple[str, ...] = ("topic", "partition", "offset"), strict: bool = False) -> DataFrame:
+    """Valid lines only, as event columns plus ``timestamp_bucket`` and ``keep``.
+
+    With ``strict`` a bad number in a line of nine fields fails the job.
+    """
+    return valid_events(records, "value", bucket_ms, keep=keep, strict=strict)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ folds them and pushes them to the scan. Values never get pasted into SQL text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.config import BUCKET_MS
@@ -43,11 +43,15 @@ def filter_interval(df: DataFrame, column: str, i: int, now_ms: int, bucket_ms:
     return df.where((F.col(column) > F.lit(lo)) & (F.col(column) <= F.lit(hi)))
 
 
-def filter_recent_buckets(df: DataFrame, now_ms: int, bucket_ms: int = BUCKET_MS) -> DataFrame:
-    """Buckets whose start is at most one bucket older than now (in whole
+def recent_bucket(now_ms: int, bucket_ms: int = BUCKET_MS) -> Column:
+    """Whether a bucket's start is at most one bucket older than now (in whole
     seconds), inclusive; later and future buckets pass."""
-    bound = int(now_ms) // 1000 * 1000 - int(bucket_ms)
-    return df.where(F.col("timestamp_bucket") >= F.lit(bound))
+    return F.col("timestamp_bucket") >= F.lit(int(now_ms) // 1000 * 1000 - int(bucket_ms))
+
+
+def filter_recent_buckets(df: DataFrame, now_ms: int, bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """Only the recent buckets; see ``recent_bucket``."""
+    return df.where(recent_bucket(now_ms, bucket_ms))
 
 
 def latest_per_site(view: DataFrame, values: tuple[str, ...] | list[str]) -> DataFrame:

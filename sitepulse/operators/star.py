@@ -26,11 +26,18 @@ def facts_with_site_and_action(facts: DataFrame, sites: DataFrame, actions: Data
     return facts.join(site_names, "site_id", "inner").join(action_names, "action_type_id", "inner")
 
 
-def facts_with_site_and_visitor(facts: DataFrame, sites: DataFrame, visitors: DataFrame) -> DataFrame:
-    """Facts inner-joined to site, keeping those whose visitor is a dimension member."""
+def site_visitors(facts: DataFrame, sites: DataFrame, visitors: DataFrame, site: str | None = None,
+                  also: tuple[str, ...] = ()) -> DataFrame:
+    """One row for each site, visitor and value of ``also``, with the earliest event time.
+
+    Only visitors that are dimension members stay. Facts are reduced before that
+    join, so a visitor with very many facts reaches it as a few rows.
+    """
     site_names = bounded_broadcast(sites.select(F.col("id").alias("site_id"), F.col("name").alias("site")))
     members = visitors.select(F.col("id").alias("visitor_id"))
-    return facts.join(site_names, "site_id", "inner").join(members, "visitor_id", "left_semi")
+    seen = filter_site(facts.join(site_names, "site_id", "inner"), site).groupBy("site", *also, "visitor_id").agg(
+        F.min("timestamp_ms").alias("timestamp_ms"))
+    return seen.join(members, "visitor_id", "left_semi")
 
 
 def site_actions(facts: DataFrame, sites: DataFrame, actions: DataFrame, n: int, now_ms: int,
@@ -46,9 +53,8 @@ def unique_visitors(facts: DataFrame, sites: DataFrame, visitors: DataFrame, i:
                     site: str | None = None, bucket_ms: int = BUCKET_MS) -> DataFrame:
     """Per site: exact distinct visitor ids of facts in the trailing interval ``i``."""
     kept = filter_interval(facts, "timestamp_ms", i, now_ms, bucket_ms)
-    joined = filter_site(facts_with_site_and_visitor(kept, sites, visitors), site)
-    return joined.groupBy("site").agg(F.min("timestamp_ms").alias("timestamp_bucket"),
-                                      F.count_distinct("visitor_id").alias("unique_visitors"))
+    return site_visitors(kept, sites, visitors, site).groupBy("site").agg(
+        F.min("timestamp_ms").alias("timestamp_bucket"), F.count(F.lit(1)).alias("unique_visitors"))
 
 
 def visitors_by_trailing_interval(facts: DataFrame, sites: DataFrame, visitors: DataFrame, now_ms: int,
@@ -64,10 +70,9 @@ def visitors_by_trailing_interval(facts: DataFrame, sites: DataFrame, visitors:
     age = F.lit(int(now_ms)) - F.col("timestamp_ms")
     indexed = kept.withColumn("bucket_index", ((age - age % F.lit(int(bucket_ms))) / F.lit(int(bucket_ms)))
                               .cast("int") + F.lit(1))
-    joined = facts_with_site_and_visitor(indexed, sites, visitors)
-    return joined.groupBy("site", "bucket_index").agg(
+    return site_visitors(indexed, sites, visitors, also=("bucket_index",)).groupBy("site", "bucket_index").agg(
         F.min("timestamp_ms").alias("timestamp_bucket"),
-        F.count_distinct("visitor_id").alias("unique_visitors"),
+        F.count(F.lit(1)).alias("unique_visitors"),
     ).select("site", "bucket_index", "timestamp_bucket", "unique_visitors")
 
 

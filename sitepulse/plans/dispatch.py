@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 from sitepulse.config import BUCKET_MS
 from sitepulse.operators import star as star_ops
-from sitepulse.plans import lambda_serving
+from sitepulse.plans import batch_layer, lambda_serving
 from sitepulse.plans.lambda_serving import LAMBDA_HORIZON_MS, LAMBDA_NOW_MS
-from sitepulse.sources import tables
+from sitepulse.schemas import ACTIONS_VIEW, VISITORS_VIEW
+from sitepulse.sources import star as star_io
+from sitepulse.sources import tables, views
+from sitepulse.streaming.speed_layer import speed_paths
 
 
 @dataclass(frozen=True)
@@ -86,6 +89,26 @@ def sources_from_tables(spark: SparkSession, tables_dir: str,
     return lam, star
 
 
+def sources_from_stores(spark: SparkSession, batch_root: str, speed_root: str,
+                        star_root: str) -> tuple[LambdaSources, StarSources]:
+    """Backends as the jobs stored them: the batch views with their recorded
+    horizon, the speed views, and the star schema."""
+    horizon = views.read_horizon(spark, batch_layer.horizon_path(batch_root))
+    if horizon is None:
+        raise RuntimeError("the batch views have no recorded horizon yet")
+    speed = speed_paths(speed_root)
+    lam = LambdaSources(
+        batch_actions=views.read_view(spark, batch_layer.actions_view_path(batch_root), ACTIONS_VIEW),
+        batch_visitors=views.read_view(spark, batch_layer.visitors_view_path(batch_root), VISITORS_VIEW),
+        speed_actions=views.read_view(spark, speed["actions"], ACTIONS_VIEW),
+        speed_visitors=views.read_view(spark, speed["visitors"], VISITORS_VIEW),
+        horizon_ms=horizon,
+    )
+    star = StarSources(star_io.read_facts(spark, star_root), *[
+        star_io.read_dimension(spark, star_root, name) for name in ("site", "action_type", "visitor")])
+    return lam, star
+
+
 ANSWER_COLUMNS = ("backend", "question", "site", "timestamp_bucket", "fav_count", "comm_count", "view_count",
                   "unique_visitors")
 

@@ -32,7 +32,7 @@ from sitepulse.config import BACKENDS, BUCKET_MS, COMMENT, FAVOURITE, PAGE_VIEW,
 from sitepulse.functions import uri as U
 from sitepulse.functions.timeutil import epoch_ms
 from sitepulse.operators.asof import step_sum_at
-from sitepulse.operators.star import facts_with_site_and_action, facts_with_site_and_visitor
+from sitepulse.operators.star import facts_with_site_and_action, site_visitors
 from sitepulse.operators.requests import QUESTION_PARAMETER
 from sitepulse.plans.dispatch import LambdaSources, StarSources, sources_from_tables
 from sitepulse.session import shared_root
@@ -131,8 +131,8 @@ def lambda_unique_visitors(requests: DataFrame, lam: LambdaSources, bucket_ms: i
 def star_unique_visitors(requests: DataFrame, star: StarSources, bucket_ms: int = BUCKET_MS) -> DataFrame:
     mine = requests.where((F.col("backend") == "rdbms") & (F.col("question") == "uniqueVisitors"))
     width = F.lit(int(bucket_ms))
-    facts = (facts_with_site_and_visitor(star.facts, star.sites, star.visitors)
-             .select("site", "visitor_id", F.col("timestamp_ms").alias("ts")).distinct()
+    times = star.facts.withColumn("ts", F.col("timestamp_ms"))
+    facts = (site_visitors(times, star.sites, star.visitors, also=("ts",)).select("site", "visitor_id", "ts")
              .withColumn("block", F.col("ts") - F.pmod(F.col("ts"), width)))
     in_block = Window.partitionBy("site", "visitor_id", "block").orderBy("ts")
     last_of_block = facts.groupBy("site", "visitor_id", "block").agg(F.max("ts").alias("block_last")).select(

@@ -82,6 +82,17 @@ VISITORS_VIEW = _schema(
     ("timestamp_bucket", LongType()),
     ("unique_visitors", LongType()),
 )
+# Speed-view totals of one bucket, kept apart by the hour in which their events
+# were current; the sketch lets visitors of several parts be counted once.
+SPEED_PARTS = _schema(
+    ("site", StringType()),
+    ("timestamp_bucket", LongType()),
+    ("part", LongType()),
+    ("fav_count", LongType()),
+    ("comm_count", LongType()),
+    ("view_count", LongType()),
+    ("sketch", BinaryType()),
+)
 VIEW_KEY = ("site", "timestamp_bucket")
 ACTION_COUNT_COLUMNS = ("fav_count", "comm_count", "view_count")
 
@@ -174,6 +185,7 @@ __all__ = [
     "REQUEST_LOG",
     "SHARED_EVENTS",
     "SITE_DIM",
+    "SPEED_PARTS",
     "TABLES",
     "TOPIC_RECORD",
     "VIEW_KEY",

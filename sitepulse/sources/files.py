@@ -3,6 +3,9 @@ on any storage Spark can write to (local disk, HDFS, object stores)."""
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +31,29 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a marker file in one step: readers see all of it or nothing."""
+    fs, hpath = _fs_and_path(spark, path)
+    _, part = _fs_and_path(spark, f"{path}.part-{uuid.uuid4().hex}")
+    write_text(spark, part.toString(), text)
+    fs.rename(part, hpath)
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``, sorted; none if it doesn't exist."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+
+
+def parents_of(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the folders whose files match a glob pattern, sorted."""
+    fs, hpath = _fs_and_path(spark, pattern)
+    found = fs.globStatus(hpath)
+    return sorted(status.getPath().getParent().getName() for status in found or [])
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, hpath = _fs_and_path(spark, path)
     stream = fs.open(hpath)
@@ -44,6 +70,11 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def checkpoint_query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a streaming query wrote into its checkpoint and keeps over restarts."""
+    return json.loads(read_text(spark, f"{checkpoint.rstrip('/')}/metadata"))["id"]
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created earlier in the same run (staging)."""
     fs, hpath = _fs_and_path(spark, path)

@@ -4,7 +4,8 @@ A view is Parquet partitioned by ``bucket_day`` (the UTC day of the bucket), so
 an upsert rewrites only the days it touches. Upserting merges with the stored
 rows instead of overwriting whole partitions -- an update that carries only
 changed keys must not erase the other sites of the same bucket. The merged
-rows are staged first and then swapped in with a dynamic partition overwrite.
+days are staged first and then swapped in. A swap that was interrupted is
+finished from its staged copy before the next upsert, so no stored row is lost.
 This assumes a single writer per view.
 """
 
@@ -42,6 +43,32 @@ def read_view(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return read_parquet(spark, path, schema)
 
 
+def _staging(path: str) -> str:
+    return f"{path.rstrip('/')}/_staging"
+
+
+def _swap_in(spark: SparkSession, staging: str, path: str, schema: StructType) -> None:
+    """Replace the days present in ``staging``; doing it again changes nothing."""
+    (spark.read.schema(StructType(schema.fields + [_day_field()])).parquet(staging)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(VIEW_PARTITION).parquet(path))
+
+
+def finish_swaps(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Finish swaps whose staged days are complete but which were interrupted."""
+    for name in files.names_in(spark, _staging(path)):
+        staging = f"{_staging(path)}/{name}"
+        if files.exists(spark, f"{staging}/_SUCCESS") and not files.exists(spark, f"{staging}/_APPLIED"):
+            _swap_in(spark, staging, path, schema)
+            files.write_text(spark, f"{staging}/_APPLIED", "")
+
+
+def read_days(spark: SparkSession, path: str, schema: StructType, days: list[int]) -> DataFrame:
+    """The stored rows of some days; only their folders are read."""
+    return (spark.read.schema(StructType(schema.fields + [_day_field()])).parquet(path)
+            .where(F.col(VIEW_PARTITION).isin(days)))
+
+
 def upsert_view(spark: SparkSession, rows: DataFrame, path: str, schema: StructType,
                 key: tuple[str, ...] = VIEW_KEY) -> None:
     """Replace stored rows whose key appears in ``rows`` and keep all others.
@@ -49,6 +76,7 @@ def upsert_view(spark: SparkSession, rows: DataFrame, path: str, schema: StructT
     New rows replace old ones whole; counts are never added. Only the days
     touched by ``rows`` are read and rewritten.
     """
+    finish_swaps(spark, path, schema)
     fresh = _with_partition(rows, schema).persist()
     try:
         if not files.has_data(spark, path):
@@ -59,8 +87,7 @@ def upsert_view(spark: SparkSession, rows: DataFrame, path: str, schema: StructT
         days = [r[0] for r in fresh.select(VIEW_PARTITION).distinct().collect()]
         if not days:
             return
-        stored = (spark.read.schema(StructType(schema.fields + [_day_field()])).parquet(path)
-                  .where(F.col(VIEW_PARTITION).isin(days)))
+        stored = read_days(spark, path, schema, days)
         if stored.isEmpty():
             # Nothing stored for these days: the new rows are the whole content.
             (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -68,14 +95,9 @@ def upsert_view(spark: SparkSession, rows: DataFrame, path: str, schema: StructT
             return
         kept = stored.join(fresh.select(*key), list(key), "left_anti")
         merged = kept.unionByName(fresh)
-        staging = f"{path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+        staging = f"{_staging(path)}/{uuid.uuid4().hex}"
         merged.write.mode("overwrite").partitionBy(VIEW_PARTITION).parquet(staging)
-        staged = spark.read.schema(
-            StructType(schema.fields + [_day_field()])).parquet(staging)
-        (staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(VIEW_PARTITION)
-            .parquet(path))
+        _swap_in(spark, staging, path, schema)
         files.remove_own(spark, staging)
     finally:
         fresh.unpersist()

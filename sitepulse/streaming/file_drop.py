@@ -22,15 +22,14 @@ LINE = StructType([StructField("value", StringType())])
 
 def read_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming DataFrame of the lines of text files landing in ``folder``."""
-    reader = spark.readStream.schema(LINE).option("lineSep", "\n")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.text(folder)
+    files = max_files_per_trigger or DEFAULT_SETTINGS.max_files_per_trigger
+    return (spark.readStream.schema(LINE).option("lineSep", "\n")
+            .option("maxFilesPerTrigger", files).text(folder))
 
 
 def run_file_drop_counts(spark: SparkSession, folder: str, root: str, *, available_now: bool = True,
                          max_files_per_trigger: int | None = None,
-                         settings: Settings = DEFAULT_SETTINGS, timeout_s: int = 900) -> DataFrame:
+                         settings: Settings = DEFAULT_SETTINGS, timeout_s: int | None = None) -> DataFrame:
     """Per-site hourly action counts of the lines dropped into ``folder``,
     upserted into a speed actions view under ``root``; returns the view.
 

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import os
 import uuid
+from dataclasses import replace
 
 import pytest
 
+from sitepulse.config import DEFAULT_SETTINGS
 from sitepulse.operators.aggregates import actions_by_bucket
 from sitepulse.operators.ingest import attach_lineage, valid_records
 from sitepulse.session import new_run_dir
 from sitepulse.sources import archive, star as star_io
 from sitepulse.streaming import speed_layer
 from sitepulse.streaming.file_drop import run_file_drop_counts
-from sitepulse.streaming.star_stream import start_star_loader
+from sitepulse.streaming.star_stream import load_available, start_star_loader
 from sitepulse.sources.topic import read_topic_stream
 from tests.helpers import H0, HOUR, MINUTE, topic_df, wire
 
@@ -87,8 +89,8 @@ def test_state_expires_behind_watermark(spark):
              [wire(H0 + 6 * HOUR + MINUTE, "b", "page_view", "V1")],
              [wire(H0 + 2 * MINUTE, "a", "page_view", "V2")]]
     result = None
-    for i, lines in enumerate(steps):
-        land(spark, f"{run}/in", lines, i)
+    for i, (lines, hours) in enumerate(zip(steps, (1, 7, 7, 7), strict=True)):
+        land(spark, f"{run}/in", lines, i, publish_ms=H0 + hours * HOUR)
         result = speed_layer.run_speed_layer(spark, f"{run}/in", f"{run}/speed", retention="120 minutes",
                                              max_files_per_trigger=1)
     rows = {(r["site"], r["timestamp_bucket"]): r["view_count"] for r in result.collect()}
@@ -97,6 +99,58 @@ def test_state_expires_behind_watermark(spark):
     assert stored.where("site = 'a'").count() == 2
 
 
+def test_future_event_does_not_expire_others(spark):
+    """A client clock far ahead sends the first event; events on time still count, and
+    the future bucket adds up over the hours in which it was sent."""
+    run = _run(spark)
+    future = H0 + 3_000 * 365 * 24 * HOUR
+    future -= future % HOUR
+    steps = [[wire(future, "a", "page_view", "V1"), wire(2**62, "a", "page_view", "V1")],
+             [wire(H0 + HOUR, "a", "page_view", "V1")],
+             [wire(H0 + 2 * HOUR, "a", "page_view", "V2"), wire(future, "a", "page_view", "V1")]]
+    result = None
+    for i, lines in enumerate(steps):
+        land(spark, f"{run}/in", lines, 10 * i, publish_ms=H0 + i * HOUR + MINUTE)
+        result = speed_layer.run_speed_layer(spark, f"{run}/in", f"{run}/speed", retention="120 minutes")
+    rows = {r["timestamp_bucket"]: (r["view_count"], r["unique_visitors"]) for r in result.collect()}
+    assert rows == {H0 + HOUR: (1, 1), H0 + 2 * HOUR: (1, 1), future: (2, 1), 2**62 - 2**62 % HOUR: (1, 1)}
+
+
+def test_two_checkpoints_share_an_archive_and_a_star(spark):
+    """Both queries number their batches from 0; every line must be there once."""
+    run = _run(spark)
+    star_io.create_star_tables(spark, f"{run}/star")
+    for i in range(2):
+        land(spark, f"{run}/in{i}", [wire(H0 + i, "a", "page_view", "V1"), wire(H0 + i, "b", "page_view", "V2")], 2 * i)
+        query = speed_layer.start_archive(spark, read_topic_stream(spark, f"{run}/in{i}"), f"{run}/master",
+                                          checkpoint=f"{run}/archive{i}", available_now=True)
+        speed_layer.await_done(query, 300)
+        load_available(spark, f"{run}/in{i}", f"{run}/star", checkpoint=f"{run}/star{i}")
+    assert archive.read_archive(spark, f"{run}/master").count() == 4
+    facts = star_io.read_facts(spark, f"{run}/star")
+    assert facts.count() == 4 and facts.select("id").distinct().count() == 4
+
+
+def test_strict_loading_fails_on_a_bad_number(spark):
+    run = _run(spark)
+    star_io.create_star_tables(spark, f"{run}/star")
+    land(spark, f"{run}/in", [wire("12x", "a", "page_view", "V1"), "too few fields"], 0)
+    load_available(spark, f"{run}/in", f"{run}/star", checkpoint=f"{run}/ck")
+    assert star_io.read_facts(spark, f"{run}/star").count() == 0
+    with pytest.raises(Exception, match="bad number"):
+        load_available(spark, f"{run}/in", f"{run}/star", checkpoint=f"{run}/strict", strict=True)
+
+
+def test_backlog_is_taken_in_several_batches(spark):
+    run = _run(spark)
+    for i in range(3):
+        land(spark, f"{run}/in", [wire(H0 + i, "a", "page_view", "V1")], i)
+    settings = replace(DEFAULT_SETTINGS, max_files_per_trigger=1)
+    speed_layer.run_speed_layer(spark, f"{run}/in", f"{run}/speed", settings=settings)
+    batches = archive.live_batches(spark, speed_layer.speed_paths(f"{run}/speed")["archive"])
+    assert len(batches) == 3
+
+
 def test_unreadable_checkpoint_fails(spark):
     run = _run(spark)
     land(spark, f"{run}/in", [wire(H0, "a", "page_view", "V1")], 0)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from sitepulse.operators.aggregates import actions_by_bucket
+from sitepulse.operators.serving import site_actions_disjoint
 from sitepulse.plans import batch_layer
-from sitepulse.schemas import ACTIONS_VIEW, ARCHIVE_PARTITION_COLUMNS, VISITORS_VIEW
+from sitepulse.schemas import ACTIONS_VIEW, VISITORS_VIEW
 from sitepulse.session import new_run_dir
-from sitepulse.sources import archive, views
+from sitepulse.sources import archive, files, views
 from tests.helpers import H0, HOUR, MINUTE, master_df
 
 
@@ -53,7 +55,7 @@ def test_refresh_twice_changes_nothing_and_records_horizon(spark):
     assert view_rows(spark, batch_layer.actions_view_path(root)) == stored
     # the unknown action still makes a row; the empty visitor counts once
     assert ("b", H0 + HOUR, 0, 0, 0, 1) in first
-    assert views.read_horizon(spark, batch_layer.horizon_path(root)) == H0 + 2 * HOUR
+    assert views.read_horizon(spark, batch_layer.horizon_path(root)) == H0 + HOUR
     visitors = view_rows(spark, batch_layer.visitors_view_path(root), VISITORS_VIEW)
     assert visitors == [("a", H0 + HOUR, 1), ("b", H0 + HOUR, 1)]
 
@@ -88,14 +90,83 @@ def test_archive_batch_is_written_once(spark):
 
 def test_compaction_keeps_every_row(spark):
     path = _dir(spark, "compact")
-    events = [(H0 + (i % 3) * HOUR, "a", "page_view", "V1") for i in range(30)]
-    (master_df(spark, events).repartition(6).write.mode("overwrite")
-        .partitionBy(*ARCHIVE_PARTITION_COLUMNS).parquet(path))
+    for batch in range(6):
+        events = [(H0 + (i % 3) * HOUR, "a", "page_view", f"V{batch}") for i in range(5)]
+        archive.append_batch(spark, master_df(spark, events), path, f"b{batch}")
     before = sorted(tuple(r) for r in archive.read_archive(spark, path).collect())
     after = sorted(tuple(r) for r in batch_layer.compact_archive(spark, path).collect())
     assert before == after
-    files = archive.read_archive(spark, path).select(F.input_file_name()).distinct().count()
-    assert files == 3
+    assert archive.read_archive(spark, path).select(F.input_file_name()).distinct().count() == 3
+    archive.append_batch(spark, master_df(spark, [(H0, "b", "page_view", "V9")]), path, "later")
+    assert len(before) == 30 and archive.read_archive(spark, path).count() == 31
+    assert not archive.append_batch(spark, master_df(spark, [(H0, "b", "page_view", "V9")]), path, "b0")
+
+
+def test_interrupted_archive_batch_is_written_anew(spark):
+    path = _dir(spark, "broken")
+    rows = master_df(spark, [(H0, "a", "page_view", "V1"), (H0 + HOUR, "a", "page_view", "V1")])
+    archive.append_batch(spark, rows, path, "q-1")
+    archive.append_batch(spark, rows, path, "q-2")
+    # as if the job had died before the second batch was complete
+    files.remove_own(spark, f"{path}/batch=q-2/_SUCCESS")
+    assert archive.read_archive(spark, path).count() == 2
+    assert archive.append_batch(spark, rows, path, "q-2")
+    assert archive.read_archive(spark, path).count() == 4
+
+
+def test_interrupted_compaction_changes_nothing(spark, monkeypatch):
+    path = _dir(spark, "half")
+    for batch in range(2):
+        archive.append_batch(spark, master_df(spark, [(H0, "a", "page_view", "V1")]), path, f"b{batch}")
+
+    def die(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(files, "write_new_text", die)
+        archive.compact(spark, path)
+    assert archive.read_archive(spark, path).count() == 2
+    archive.compact(spark, path)
+    assert archive.read_archive(spark, path).count() == 2
+
+
+def test_interrupted_upsert_loses_no_row(spark, monkeypatch):
+    path = _dir(spark, "swap")
+    stored = spark.createDataFrame([("a", H0, 1, 0, 0), ("b", H0, 2, 0, 0)], ACTIONS_VIEW)
+    views.write_view(spark, stored, path, ACTIONS_VIEW)
+
+    def die_midway(spark, staging, path, schema):
+        files.remove_own(spark, f"{path}/bucket_day={H0 - H0 % (24 * HOUR)}")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(views, "_swap_in", die_midway)
+        views.upsert_view(spark, spark.createDataFrame([("a", H0, 5, 0, 0)], ACTIONS_VIEW), path, ACTIONS_VIEW)
+    assert view_rows(spark, path) == []
+    views.upsert_view(spark, spark.createDataFrame([("c", H0, 7, 0, 0)], ACTIONS_VIEW), path, ACTIONS_VIEW)
+    assert view_rows(spark, path) == [("a", H0, 5, 0, 0), ("b", H0, 2, 0, 0), ("c", H0, 7, 0, 0)]
+
+
+def test_horizon_leaves_open_bucket_to_speed_layer(spark):
+    """An event after the batch run, in the hour still open then, is in the answer once."""
+    root = _dir(spark, "horizon")
+    early, late = (H0 + 30 * MINUTE, "a", "page_view", "V1"), (H0 + 50 * MINUTE, "a", "page_view", "V2")
+    batch_layer.refresh_batch_views(spark, master_df(spark, [early]), root, now_ms=H0 + 31 * MINUTE)
+    speed = actions_by_bucket(master_df(spark, [early, late]))
+
+    def answer(now):
+        batch = views.read_view(spark, batch_layer.actions_view_path(root), ACTIONS_VIEW)
+        horizon = views.read_horizon(spark, batch_layer.horizon_path(root))
+        return [r["view_count"] for r in site_actions_disjoint(batch, speed, 0, now, horizon).collect()]
+
+    assert answer(H0 + 55 * MINUTE) == [2]
+    # two hours later the closed bucket is recomputed, though it isn't recent any more
+    batch_layer.refresh_batch_views(spark, master_df(spark, [early, late]), root, now_ms=H0 + 3 * HOUR)
+    assert views.read_horizon(spark, batch_layer.horizon_path(root)) == H0 + 3 * HOUR
+    assert answer(H0 + 3 * HOUR) == [2]
+    batch_layer.refresh_batch_views(spark, master_df(spark, [early, late]), root, since_ms=H0 + 9 * HOUR,
+                                    now_ms=H0 + 9 * HOUR)
+    assert views.read_horizon(spark, batch_layer.horizon_path(root)) == H0 + 3 * HOUR, "hours between weren't computed"
 
 
 def test_ordered_export_is_stored_in_serving_order(spark):
