@@ -59,7 +59,8 @@ def _checkpoint_dir(spark: SparkSession) -> str | None:
 
 def _is_local(spark: SparkSession) -> bool:
     try:
-        return spark.sparkContext.master.startswith("local")
+        master = spark.sparkContext.master
+        return master.startswith("local") and not master.startswith("local-cluster")
     except Exception:
         return False
 
