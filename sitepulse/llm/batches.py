@@ -12,6 +12,15 @@ from pyspark.sql.types import StructType
 from sitepulse.session import table_path
 
 
+PART_ROWS = 500  # Python values of so many rows are held at once
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, PART_ROWS):
+            yield batch.slice(at, PART_ROWS)
+
+
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "documents"))
 
@@ -37,7 +46,7 @@ def flat_map_rows(table: DataFrame, make_rows: Callable[[], Callable[..., Iterab
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows_of = make_rows()
-        for batch in batches:
+        for batch in _parts(batches):
             yield _to_batch([found for row in zip(*(column.to_pylist() for column in batch.columns), strict=True)
                              for found in rows_of(*row)], target)
 
@@ -56,7 +65,7 @@ def add_columns(docs: DataFrame, make_values: Callable[[], Callable[[str | None]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values_of = make_values()
-        for batch in batches:
+        for batch in _parts(batches):
             made = _to_batch([values_of(text) for text in batch.column(at).to_pylist()], target)
             yield pa.RecordBatch.from_arrays([*batch.columns, *made.columns], schema=pa.schema([*batch.schema, *target]))
 
@@ -78,7 +87,7 @@ def keep_rows(docs: DataFrame, make_test: Callable[[], Callable[[str | None], bo
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         test = make_test()
-        for batch in batches:
+        for batch in _parts(batches):
             yield batch.filter(pa.array([test(text) for text in batch.column(at).to_pylist()], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
