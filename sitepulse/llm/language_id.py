@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +30,23 @@ PASSES = 4
 UNKNOWN = "und"
 
 
+@cache
+def lower_letters() -> np.ndarray:
+    """The lower-case form of each code point that is a letter, 0 for all others."""
+    table = np.zeros(0x110000, np.uint32)
+    for code in range(len(table)):
+        letter = chr(code)
+        if letter.isalpha():
+            lower = letter.lower()
+            table[code] = ord(lower) if len(lower) == 1 else code
+    return table
+
+
 class Letters:
     """Counts the letter sequences of a text."""
 
     def __init__(self):
-        every = [chr(i) for i in range(0x110000)]
-        self.lower = np.fromiter((ord(c.lower()) if len(c.lower()) == 1 else ord(c) for c in every), np.uint32)
-        self.lower[~np.fromiter((c.isalpha() for c in every), bool)] = 0  # anything else ends a word
+        self.lower = lower_letters()
 
     def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
         """The features present and how often; None if the text has no letter."""
