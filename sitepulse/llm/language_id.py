@@ -217,14 +217,19 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return map_rows(docs.select("doc_id", "text"), make, f"doc_id {kind}, lang_pred string, score double")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose language is known with at least ``least_score``.
+def keep_identified(docs: DataFrame, model: LanguageModel, least_gain: float = 1.2) -> DataFrame:
+    """The rows of ``docs`` in a known language.
 
-    Rows without a letter go. A model that learned no language keeps every row.
+    Rows without a letter go, and rows whose best language is hardly likelier than a
+    guess among all languages (by less than ``least_gain`` times), as in a script that
+    was never seen. A short text in a known language stays. A model that learned no
+    language keeps every row.
     """
     if not model.languages:
         return docs
 
+    least_score = min(1.0, least_gain / len(model.languages))
+
     def make() -> Callable[[str | None], bool]:
         letters = Letters()
 

@@ -27,6 +27,8 @@ def test_odd_rows(spark):
     kept = language_id.keep_identified(docs, model)
     assert kept.schema == docs.schema
     assert {r.doc_id for r in kept.collect()} == {1, 2, 6, 7}
+    unseen = spark.createDataFrame([(1, "これは日本語です", None), (2, "haus", None)], docs.schema)
+    assert [r.doc_id for r in language_id.keep_identified(unseen, model).collect()] == [2]
 
 
 def test_without_labels_nothing_is_learned(spark):
