@@ -37,10 +37,13 @@ BLOCKS = frozenset("""html body main article section div p h1 h2 h3 h4 h5 h6 ul
 tr td th caption blockquote pre figure figcaption address hr details summary fieldset center""".split())
 CLOSES_PARAGRAPH = BLOCKS - frozenset("html body td th tr thead tbody tfoot caption".split())
 SELF_CLOSING = frozenset(("li", "tr", "td", "th", "dt", "dd"))  # a new one ends the one before it
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())  # have no end tag
+KEPT = frozenset("html body main article".split())  # their classes tell of the page, not of their purpose
 LEFT_OUT = frozenset("head nav footer aside form button select menu svg template dialog".split())
 PURPOSES = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
 consent cookie cookies disclaimer footer menu nav navbar navigation newsletter notice popup promo promotion related
 replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+ABOUT_OTHERS = re.compile("(?:has|with|without|no|category|tag)[-_]")  # a class like has-sidebar is no sidebar
 PAGE_HEADS = frozenset(("header", "masthead"))  # inside an article they hold its title
 
 
@@ -75,11 +78,20 @@ class Blocks:
 
 
 def is_left_out(name: str, attributes: str, inside_article: bool) -> bool:
-    words = {word for found in NAMES.findall(attributes) for word in re.split(r"[\s_-]+", "".join(found).lower())}
+    if name in VOID or name in KEPT:
+        return False
+    words = {word for found in NAMES.findall(attributes) for given in "".join(found).lower().split()
+             if not ABOUT_OTHERS.match(given) for word in re.split("[_-]+", given)}
     words.add(name)
     return name in LEFT_OUT or not PURPOSES.isdisjoint(words) or (not inside_article and not PAGE_HEADS.isdisjoint(words))
 
 
+def end_implied(open_elements: list[str], name: str) -> bool:
+    """Whether a new element ends the innermost open one, which then needs no end tag."""
+    last = open_elements[-1] if open_elements else ""
+    return last == "p" and name in CLOSES_PARAGRAPH or last == name and name in SELF_CLOSING
+
+
 def read_blocks(page: str) -> Blocks:
     """Cut a page into blocks; broken and unclosed markup is read as browsers do, roughly."""
     blocks, open_elements, skipped, link, at = Blocks(), [], [], False, 0
@@ -90,10 +102,22 @@ def read_blocks(page: str) -> Blocks:
             blocks.linked += len(said) if link else 0
         at = tag.end()
         name = (tag["name"] or "").lower()
-        if skipped:  # count elements of the same name until the skipped one ends
-            if name == skipped[-1]:
-                skipped.pop() if tag["close"] else skipped.append(name)
-            continue
+        if skipped:  # the skipped element and those open in it
+            if tag["close"] and name in skipped:
+                while skipped.pop() != name:
+                    pass
+                continue
+            if tag["close"] and name in open_elements:  # its parent ends, and so does the skipped element
+                skipped.clear()
+            elif tag["close"]:
+                link = link and name != "a"
+                continue
+            while end_implied(skipped, name):
+                skipped.pop()
+            if skipped:
+                if name and name not in VOID and not tag["attributes"].endswith("/"):
+                    skipped.append(name)
+                continue
         if tag["close"]:
             if name == "a":
                 link = False
@@ -109,11 +133,12 @@ def read_blocks(page: str) -> Blocks:
         elif name and not tag["attributes"].endswith("/") and is_left_out(
                 name, tag["attributes"], "article" in open_elements or "main" in open_elements):
             blocks.end(open_elements)
+            if end_implied(open_elements, name):
+                open_elements.pop()
             skipped.append(name)
         elif name in BLOCKS:
             blocks.end(open_elements)
-            if open_elements and (open_elements[-1] == "p" and name in CLOSES_PARAGRAPH
-                                  or open_elements[-1] == name and name in SELF_CLOSING):
+            if end_implied(open_elements, name):
                 open_elements.pop()
             if name != "hr":
                 open_elements.append(name)

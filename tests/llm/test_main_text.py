@@ -27,6 +27,18 @@ def test_pages(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("page", [
+    f"<article><img class='ad' src=x>{BODY}</article>", f"<body><input class=search>{BODY}</body>",
+    f"<body class='has-sidebar'>{BODY}</body>", f"<main id=social>{BODY}</main>",
+    f"<article class='post category-social'>{BODY}</article>", f"<div class='page with-sidebar'>{BODY}</div>",
+    f"<div><section><div class=ad>Buy this, now.<p>Or that.</section>{BODY}</div>",
+    f"<article><p class=promo>Buy this, now.{BODY}</article>",
+    f"<article><div class=share><img><br><ul><li>One<li>Two</ul></div>{BODY}</article>",
+])
+def test_only_what_is_left_out_is_lost(page):
+    assert main_text(page) == TEXT
+
+
 def test_deep_and_long_pages():
     assert main_text("<div>" * 3_000 + BODY) == TEXT
     assert len(main_text(f"<article>{'<p>Words, and more words.</p>' * 20_000}</article>").split("\n")) == 20_000
