@@ -1,122 +1,171 @@
 """Score documents by how much more a target corpus than the background predicts them.
 
-Two n-gram models over one vocabulary, the 256 byte values of UTF-8, are counted on
-the target documents and on all documents. They have the same order and smoothing,
-and the background's counts are scaled to the size of the target, so neither model
-gains from more data. A document's score is the mean over its bytes of the target
-model's loss minus the background model's; a negative score means target-like text.
-
-Counts cover every byte of every document. Each task adds up its own, so the shuffle
-follows the number of input splits, and the models have at most 256**3 entries at
-any corpus size. That bound makes it safe to send them to all tasks.
+Two models of words and of pairs of neighbouring words are counted on the target
+documents and on all documents, over one vocabulary: every word of every document.
+They have the same smoothing, and the background's counts are scaled to the size of
+the target, so neither model gains from more data. A word's loss is the mean of its
+own and of that after the word before it. A document's score is the mean over its
+words of the target model's loss minus the background model's; a negative score
+means target-like text.
+
+The models grow with the corpus, so they stay a table that is joined with the words
+and pairs of each document. Only those that make up a fixed share of the corpus are
+sent to all tasks: there can't be many, and a join would bring each to a single task.
+What occurs once in the corpus needs no entry, its document knows the counts.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import xxhash
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from sitepulse.llm.batches import map_rows, read_documents
+from sitepulse.llm.batches import PART_ROWS, read_documents
 from sitepulse.operators.joins import bounded_broadcast
-from sitepulse.session import table_path
+from sitepulse.session import new_run_dir, table_path
 
-SYMBOLS = 256
-CONTEXTS = SYMBOLS ** 2
-PRIOR = 4.0  # weight of the shorter context, in bytes
-PIECE = 1 << 22  # a long text is counted and scored in pieces of this many bytes
+PRIOR = 4.0  # weight of an equal chance for all words, in words
+FREQUENT = 50_000  # a word or pair is frequent if it is one in so many
+COUNTED = 1 << 20  # words and pairs that a task adds up before it passes them on
 
+#: Scripts without spaces between words; each of their characters counts as a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORDS = re.compile(rf"[^\W{UNSPACED}]+|[{UNSPACED}]|[^\w\s]+")
 
-def contexts_and_next(text: str | None) -> Iterator[np.ndarray]:
-    """The code of each byte with the two before it; a text starts after two line breaks."""
-    data = np.frombuffer(b"\n\n" + (text or "").encode(), np.uint8)
-    for at in range(0, len(data) - 2, PIECE):
-        part = data[at:at + PIECE + 2].astype(np.int32)
-        yield (part[:-2] * SYMBOLS + part[1:-1]) * SYMBOLS + part[2:]
 
+def grams(text: str | None) -> np.ndarray:
+    """Codes of the words of a text, even ones, and then of as many pairs, odd ones.
 
-def count_trigrams(docs: DataFrame) -> DataFrame:
+    The end of the text counts as a word, 0, which also stands before the first one.
+    A text without words has no codes.
+    """
+    found = WORDS.findall((text or "").lower())
+    if not found:
+        return np.empty(0, np.int64)
+    words = np.zeros(len(found) + 1, np.uint64)
+    words[:-1] = [xxhash.xxh64_intdigest(word.encode("utf-8", "replace")) for word in found]
+    words &= np.uint64(2 ** 64 - 2)
+    pairs = (np.roll(words, 1) * np.uint64(0x9E3779B97F4A7C15) + words) * np.uint64(0xD6E8FEB86659FD93)
+    return np.concatenate([words, pairs ^ pairs >> np.uint64(32) | np.uint64(1)]).view(np.int64)
+
+
+def count_grams(docs: DataFrame) -> DataFrame:
     """``code, seen, target`` over ``text`` and the boolean ``is_target``."""
+    def added_up(found: list[np.ndarray], in_target: list[np.ndarray]) -> pa.RecordBatch:
+        codes, place, seen = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+        target = np.bincount(place, np.concatenate(in_target), len(codes)).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(codes), pa.array(seen), pa.array(target)], ["code", "seen", "target"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, counts = np.empty(0, np.int32), np.empty((0, 2), np.int64)
+        found, in_target, size = [], [], 0
         for batch in batches:
-            found = []
-            for text, is_target in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                found += [code * 2 + bool(is_target) for code in contexts_and_next(text)]
-            if not found:
-                continue
-            marked, times = np.unique(np.concatenate(found), return_counts=True)
-            merged, place = np.unique(np.concatenate([codes, marked >> 1]), return_inverse=True)
-            total = np.zeros((len(merged), 2), np.int64)
-            total[place[:len(codes)]] = counts
-            np.add.at(total, (place[len(codes):], 0), times)
-            np.add.at(total, (place[len(codes):], 1), times * (marked & 1))
-            codes, counts = merged, total
-        yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts[:, 0].copy()), pa.array(counts[:, 1].copy())],
-                                         ["code", "seen", "target"])
-
-    return (docs.select("text", "is_target").mapInArrow(run, "code int, seen bigint, target bigint")
+            for text, is_target in zip(*batch.columns, strict=True):
+                found.append(grams(text.as_py()))
+                in_target.append(np.full(len(found[-1]), bool(is_target.as_py())))
+                size += len(found[-1])
+                if size >= COUNTED:
+                    yield added_up(found, in_target)
+                    found, in_target, size = [], [], 0
+        if size:
+            yield added_up(found, in_target)
+
+    return (docs.select("text", "is_target").mapInArrow(run, "code bigint, seen bigint, target bigint")
             .groupBy("code").agg(F.sum("seen").alias("seen"), F.sum("target").alias("target")))
 
 
-def losses(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Loss in bits of each byte after each two bytes, for all 256**3 codes.
+def loss(code: Column, count: Column, size: float, vocabulary: int) -> Column:
+    """What a word or pair adds to the loss of its document, in bits.
 
-    The chance after two bytes is smoothed with the chance after one, that one with
-    the byte's own, and that one with an equal chance for all bytes.
+    The chance of a word is its share of all words, and after another word the share of
+    the pair in all pairs that begin with that word. The divisor of the second goes with
+    the word that begins the pair, so each part needs one count only.
     """
-    nexts = codes % SYMBOLS
-    single = np.bincount(nexts, counts, SYMBOLS)
-    single = (single + PRIOR / SYMBOLS) / (single.sum() + PRIOR)
-    double = np.bincount(codes % CONTEXTS, counts, CONTEXTS).reshape(SYMBOLS, SYMBOLS)
-    double = (double + PRIOR * single) / (double.sum(1, keepdims=True) + PRIOR)
-    result = np.empty((SYMBOLS, CONTEXTS), np.float32)
-    bounds = np.searchsorted(codes, np.arange(SYMBOLS + 1) * CONTEXTS)
-    for first in range(SYMBOLS):  # one first byte at a time keeps the arrays small
-        own = slice(bounds[first], bounds[first + 1])
-        triple = np.bincount(codes[own] % CONTEXTS, counts[own], CONTEXTS).reshape(SYMBOLS, SYMBOLS)
-        chances = (triple + PRIOR * double) / (triple.sum(1, keepdims=True) + PRIOR)
-        result[first] = -np.log2(chances).ravel()
-    return result.ravel()
+    least = PRIOR / vocabulary
+    word = F.log2(count + PRIOR) - F.log2((count + least) / (size + PRIOR))
+    return F.when(code % 2 == 0, word).otherwise(-F.log2(count + least)) / 2
+
+
+def document_grams(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray, np.ndarray]) -> DataFrame:
+    """``row, doc_id, n_words, code, times, is_target, own, other``: what each document holds.
+
+    ``frequent`` has sorted codes and their losses in both models. Their sums stand in
+    ``own`` and ``other`` of one more line for each document, with 0 ``times``.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(frequent)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    columns = (f"row bigint, doc_id {kind}, n_words bigint, code bigint, times bigint, is_target bigint, "
+               "own double, other double")
+    target = to_arrow_schema(StructType.fromDDL(columns))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, by_target, by_background = sent.value
+        for part in (batch.slice(at, PART_ROWS) for batch in batches for at in range(0, batch.num_rows, PART_ROWS)):
+            codes, times, sums, sizes, lines = [], [], [], [], []
+            for row, text in zip(part.column(0).to_pylist(), part.column(2).to_pylist(), strict=True):
+                found, often = np.unique(all_found := grams(text), return_counts=True)
+                place = np.minimum(np.searchsorted(known, found), max(0, len(known) - 1))
+                common = known[place] == found if len(known) else np.zeros(len(found), bool)
+                place, weights = place[common], often[common]
+                sums.append((by_target[place] @ weights, by_background[place] @ weights))
+                codes += [[xxhash.xxh64_intdigest(str(row)) >> 1], found[~common]]
+                times += [[0], often[~common]]
+                sizes.append(len(all_found) // 2)
+                lines.append(1 + len(found) - len(weights))
+            owner = np.repeat(np.arange(len(lines)), lines)
+            first = np.cumsum([0, *lines[:-1]])
+            own, other = np.zeros((2, len(owner)))
+            own[first], other[first] = np.array(sums).T
+            yield pa.RecordBatch.from_arrays([
+                part.column(0).take(pa.array(owner)), part.column(1).take(pa.array(owner)).cast(target.field(1).type),
+                pa.array(np.array(sizes, np.int64)[owner]), pa.array(np.concatenate(codes).astype(np.int64)),
+                pa.array(np.concatenate(times).astype(np.int64)),
+                part.column(3).take(pa.array(owner)), pa.array(own), pa.array(other)], schema=target)
+
+    return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text",
+                       F.coalesce("is_target", F.lit(False)).cast("bigint").alias("is_target")).mapInArrow(run, columns)
 
 
 def score_documents(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
-    """``doc_id, n_bytes, target_loss, background_loss, score`` for each document.
+    """``doc_id, n_words, target_loss, background_loss, score`` for each document.
 
     ``target_ids`` holds the ``doc_id`` of the target documents. Losses are bits for
-    each byte. Null and empty texts have no bytes and score 0. Without target text
-    both models are equal and every score is 0. Repeated rows count each time.
+    each word; the end of a text counts as one. Texts without words score 0. Without
+    target text both models are equal and every score is 0. Repeated rows count each time.
     """
+    spark = docs.sparkSession
     marked = docs.select("doc_id", "text").join(
         bounded_broadcast(target_ids.select("doc_id").distinct()).withColumn("is_target", F.lit(True)), "doc_id", "left")
-    rows = count_trigrams(marked).toPandas().sort_values("code")
-    codes = rows["code"].to_numpy(np.int64)
-    seen, target = rows["seen"].to_numpy(np.float64), rows["target"].to_numpy(np.float64)
-    if not target.sum():
-        target = seen
-    seen = seen * (target.sum() / max(1.0, seen.sum()))
-    model = docs.sparkSession.sparkContext.broadcast((codes, target, seen))
-
-    def make():
-        codes, target, seen = model.value
-        by_target, by_background = losses(codes, target), losses(codes, seen)
-
-        def row(doc_id, text):
-            size, own, other = 0, 0.0, 0.0
-            for code in contexts_and_next(text):
-                size += len(code)
-                own += float(by_target[code].sum(dtype=np.float64))
-                other += float(by_background[code].sum(dtype=np.float64))
-            most = max(1, size)
-            return doc_id, size, own / most, other / most, (own - other) / most
-        return row
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_rows(docs.select("doc_id", "text"), make, f"doc_id {kind}, n_bytes bigint, target_loss double, "
-                    "background_loss double, score double")
+    is_word, totals, folder = F.col("code") % 2 == 0, Observation(), new_run_dir(spark, "domain_scoring")
+    (count_grams(marked).observe(totals, F.count_if(is_word).alias("vocabulary"), F.sum(F.when(is_word, F.col("seen"))).alias("seen"),
+                                 F.sum(F.when(is_word, F.col("target"))).alias("target"))
+     .where("seen > 1").write.parquet(f"{folder}/counts"))
+    counts = spark.read.parquet(f"{folder}/counts")
+    vocabulary, seen, target = (totals.get.get(name) or 0 for name in ("vocabulary", "seen", "target"))
+    size, share = (target, target / seen) if target else (seen, 1.0)
+
+    def both_losses() -> tuple[Column, Column]:
+        return (loss(F.col("code"), F.col("target" if target else "seen"), size, max(1, vocabulary)),
+                loss(F.col("code"), F.col("seen") * share, size, max(1, vocabulary)))
+
+    is_frequent = F.col("seen") >= max(2.0, seen / FREQUENT)
+    sent = counts.where(is_frequent).select("code", *both_losses()).toPandas().to_numpy(dtype=object)
+    sent = sent[np.argsort(sent[:, 0].astype(np.int64))]
+    found = document_grams(marked, (sent[:, 0].astype(np.int64), sent[:, 1].astype(float), sent[:, 2].astype(float)))
+    own, other = both_losses()
+    return (found.join(counts.where(~is_frequent), "code", "left")
+            .withColumns({"seen": F.coalesce("seen", F.lit(1)), "target": F.coalesce("target", "is_target")})
+            .groupBy("row", "doc_id", "n_words")
+            .agg(F.sum(F.col("own") + F.col("times") * own).alias("own"), F.sum(F.col("other") + F.col("times") * other).alias("other"))
+            .select("doc_id", "n_words", (F.col("own") / F.greatest("n_words", F.lit(1))).alias("target_loss"),
+                    (F.col("other") / F.greatest("n_words", F.lit(1))).alias("background_loss"))
+            .withColumn("score", F.col("target_loss") - F.col("background_loss")))
 
 
 def score_by_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -13,41 +14,57 @@ ROWS = [(1, "the cat sat on the mat"), (2, "the cat ate the rat"), (3, "%%% $$$
         (2, "the cat ate the rat")]
 
 
-def brute_force_loss(texts, text):
+def words_of(text):
+    return [*re.findall(r"\w+|[^\w\s]+", text.lower()), None] if (text or "").strip() else []
+
+
+def brute_force_loss(texts, text, vocabulary):
     """Mean loss in bits under counts of ``texts``, given as (text, weight)."""
-    counts = Counter()
+    counts, size = Counter(), 0
     for known, weight in texts:
-        data = b"\n\n" + (known or "").encode()
-        for at in range(2, len(data)):
-            for size in (1, 2, 3):
-                counts[data[at - size + 1:at + 1]] += weight
-                counts["before", data[at - size + 1:at]] += weight
-    data, total = b"\n\n" + text.encode(), 0.0
-    for at in range(2, len(data)):
-        chance = 1 / 256
-        for size in (1, 2, 3):
-            chance = ((counts[data[at - size + 1:at + 1]] + PRIOR * chance)
-                      / (counts["before", data[at - size + 1:at]] + PRIOR))
-        total -= math.log2(chance)
-    return total / (len(data) - 2)
-
-
-@pytest.mark.parametrize("piece", [1 << 22, 7])
-def test_scores_equal_brute_force(spark, monkeypatch, piece):
-    monkeypatch.setattr(domain_scoring, "PIECE", piece)
+        words = words_of(known)
+        size += weight * len(words)
+        for before, word in zip([None, *words], words, strict=False):
+            counts[word] += weight
+            counts[before, word] += weight
+    words, total, least = words_of(text), 0.0, PRIOR / vocabulary
+    for before, word in zip([None, *words], words, strict=False):
+        total -= math.log2((counts[word] + least) / (size + PRIOR)) / 2
+        total -= math.log2((counts[before, word] + least) / (counts[before] + PRIOR)) / 2
+    return total / len(words)
+
+
+@pytest.mark.parametrize("frequent, counted", [(50_000, 1 << 20), (12, 7), (1, 1)])
+def test_scores_equal_brute_force(spark, monkeypatch, frequent, counted):
+    monkeypatch.setattr(domain_scoring, "FREQUENT", frequent)
+    monkeypatch.setattr(domain_scoring, "COUNTED", counted)
     docs = spark.createDataFrame(ROWS, "doc_id bigint, text string").repartition(3)
     target = spark.createDataFrame([(1,), (2,), (2,), (None,)], "doc_id bigint")
     found = score_documents(docs, target).collect()
     assert sorted(r.doc_id for r in found) == [1, 2, 2, 3, 4, 5, 6]
     wanted = [(text, 1) for doc_id, text in ROWS if doc_id in (1, 2)]
-    share = sum(len(text.encode()) for text, _ in wanted) / sum(len((text or "").encode()) for _, text in ROWS)
+    share = sum(len(words_of(text)) for text, _ in wanted) / sum(len(words_of(text)) for _, text in ROWS)
+    vocabulary = len({word for _, text in ROWS for word in words_of(text)})
     for row in found:
         text = dict(ROWS)[row.doc_id]
         if not text:
             assert row[1:] == (0, 0, 0, 0)
             continue
-        own, other = brute_force_loss(wanted, text), brute_force_loss([(t, share) for _, t in ROWS], text)
-        assert np.allclose([row.target_loss, row.background_loss, row.score], [own, other, own - other], atol=1e-4)
+        own = brute_force_loss(wanted, text, vocabulary)
+        other = brute_force_loss([(t, share) for _, t in ROWS], text, vocabulary)
+        assert np.allclose([row.target_loss, row.background_loss, row.score], [own, other, own - other], atol=1e-6)
+
+
+def test_word_use_tells_target_from_background(spark):
+    """The same letters in the same words, in another order."""
+    docs = spark.createDataFrame([(1, "red fox sees old dog"), (2, "old dog sees red fox"), (3, "red fox sees old dog"),
+                                  (4, "old dog sees red fox")], "doc_id bigint, text string")
+    scores = {r.doc_id: r.score for r in score_documents(docs, docs.where("doc_id = 1")).collect()}
+    assert scores[1] == pytest.approx(scores[3]) and scores[3] < scores[4]
+
+
+def test_scripts_without_spaces_have_words():
+    assert len(domain_scoring.grams("我喜欢猫。")) == 2 * 6 and len(domain_scoring.grams("two words")) == 2 * 3
 
 
 def test_no_target_and_no_documents(spark):
