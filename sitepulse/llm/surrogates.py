@@ -1,7 +1,7 @@
 """Replace personal data by made-up data of the same type and look.
 
 E-mail addresses, phone, card and account numbers, IP addresses and personal names
-are found by their form. Each is replaced by a surrogate that depends only on a
+are found by their form, names also by the words around them. Each is replaced by a surrogate that depends only on a
 secret key and on the entity:
 
 * the same person or number gets the same surrogate in every document, in any case
@@ -9,11 +9,12 @@ secret key and on the entity:
 * different entities of one form get different surrogates. Characters are exchanged
   within their own group (digits, vowels and consonants of a script) by a rule that
   can be undone with the key, so two entities can't meet. First names are exchanged
-  within the names of their gender and script. A check over all found entities is
-  in ``surrogate_collisions``;
+  within the names of their gender and script, and no other name gets one of them.
+  All found entities are checked, and any that meet all the same get new surrogates;
+* later mentions of a person by one name get that name's surrogate;
 * length, punctuation and capital letters are kept, and valid card numbers stay valid.
 
-No table of entities is needed, so documents are handled independently at any size.
+No table of entities is needed to replace them, so documents are handled independently.
 """
 
 from __future__ import annotations
@@ -27,26 +28,60 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.llm.batches import flat_map_rows, map_rows, read_documents
+from sitepulse.llm.batches import map_rows, read_documents
 from sitepulse.llm.remembered import Remembered
+from sitepulse.session import new_run_dir
 
 #: First names by script and gender, and titles that tell a gender or none.
 FIRST_NAMES = {
     ("latin", "f"): """Anna Maria Julia Laura Sofia Emma Clara Lucia Marie Sarah Elena Carmen Ingrid Helga Claire
-        Camille Isabel Mary Linda Susan Karen Alice Martha Petra""".split(),
+        Camille Isabel Mary Linda Susan Karen Alice Martha Petra Emily Olivia Ava Isabella Sophia Mia Charlotte Amelia
+        Harper Evelyn Abigail Elizabeth Ella Scarlett Victoria Madison Chloe Penelope Layla Zoey Nora Lily Eleanor Hannah
+        Lillian Addison Aubrey Ellie Stella Natalie Zoe Leah Hazel Violet Aurora Savannah Audrey Brooklyn Bella Lucy
+        Patricia Jennifer Barbara Jessica Nancy Lisa Betty Margaret Sandra Ashley Kimberly Donna Michelle Carol Amanda
+        Melissa Deborah Stephanie Rebecca Sharon Cynthia Kathleen Amy Angela Shirley Brenda Pamela Nicole Samantha
+        Katherine Christine Debra Rachel Carolyn Janet Catherine Heather Diane Ruth Julie Joyce Virginia Kelly Lauren
+        Christina Joan Judith Megan Andrea Cheryl Jacqueline Teresa Gloria Ann Anne Kathryn Sara Janice Jean Doris Julie
+        Ana Lucía María Sofía Valentina Camila Ximena Rosa Pilar Dolores Mercedes Beatriz Consuelo Inés Raquel Rocío
+        Silvia Alicia Marta Cristina Francisca Antonia Josefa Juana Yolanda Sophie Chantal Nathalie Isabelle Sylvie
+        Françoise Monique Valérie Céline Élodie Aurélie Amélie Juliette Manon Léa Inès Jeanne Hélène Brigitte Sabine
+        Ursula Monika Renate Gisela Heike Birgit Katrin Anja Claudia Silke Ulrike Greta Frieda Johanna Lena Leonie Lea
+        Priya Fatima Aisha Mei Yuki Leila Amina Ngozi Giulia Chiara Francesca Paola Agnieszka Katarzyna Zofia""".split(),
     ("latin", "m"): """John James Robert Michael David Thomas Peter Paul Carlos Juan Pedro Miguel Hans Karl Jürgen Pierre
-        Jacques Louis Henri William George Frank Martin Stefan""".split(),
-    ("cyrillic", "f"): "Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана Юлия Дарья".split(),
-    ("cyrillic", "m"): "Иван Сергей Алексей Дмитрий Андрей Михаил Николай Павел Юрий Олег".split(),
+        Jacques Louis Henri William George Frank Martin Stefan Liam Noah Oliver Elijah Lucas Mason Logan Alexander Ethan
+        Jacob Benjamin Aiden Henry Joseph Jackson Samuel Sebastian Matthew Luke Jack Owen Gabriel Anthony Isaac Dylan
+        Nathan Caleb Ryan Adrian Christian Jonathan Aaron Charles Josiah Hunter Connor Eli Jeremiah Cameron Adam Richard
+        Christopher Daniel Donald Steven Andrew Kenneth Joshua Kevin Brian Edward Ronald Timothy Jason Jeffrey Gary
+        Nicholas Eric Stephen Larry Justin Scott Brandon Gregory Raymond Patrick Dennis Jerry Tyler Jose Douglas Zachary
+        Kyle Walter Harold Jeremy Keith Roger Gerald Terry Sean Arthur Austin Lawrence Jesse Bryan Joe Jordan Billy Bruce
+        Albert Willie Alan Ralph Roy Eugene Randy Vincent Russell Philip Bobby Johnny Bradley Tom Tim Mike Steve Dave
+        José Javier Antonio Francisco Manuel Alejandro Fernando Jorge Luis Rafael Sergio Alberto Diego Andrés Pablo
+        Álvaro Raúl Enrique Ramón Vicente Ignacio Jesús Jean-Pierre François Philippe Alain Michel Bernard Christophe
+        Nicolas Laurent Julien Olivier Antoine Guillaume Mathieu Étienne Gérard René Luc Hugo Wolfgang Klaus Dieter Uwe
+        Heinz Günter Helmut Gerhard Werner Manfred Rainer Andreas Matthias Markus Tobias Florian Felix Lukas Jonas Leon
+        Fritz Otto Ahmed Mohammed Muhammad Ali Omar Hassan Raj Arjun Wei Hiroshi Kenji Giovanni Marco Luca Matteo
+        Giuseppe Piotr Krzysztof Tomasz Lars Sven Erik Björn""".split(),
+    ("cyrillic", "f"): """Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана Юлия Дарья Екатерина Анастасия Людмила
+        Галина Марина Валентина Нина Ксения Полина Алина Вера Лариса Тамара Софья Надежда Любовь""".split(),
+    ("cyrillic", "m"): """Иван Сергей Алексей Дмитрий Андрей Михаил Николай Павел Юрий Олег Александр Владимир Евгений
+        Виктор Игорь Максим Роман Денис Антон Артём Кирилл Борис Константин Пётр Григорий Фёдор Василий Илья""".split(),
 }
 TITLES = "Mrs Mr Ms Miss Dr Prof Herrn Herr Frau Señora Señor Sra Sr Madame Monsieur Mme г-жа г-н".split()
+#: Words before and after a name of any kind.
+BEFORE = ["name is", "named", "called", "Dear", "Regards,", "regards,", "signed by", "written by", "interview with", "me llamo",
+          "se llama", "Estimado", "Estimada", "m'appelle", "s'appelle", "Cher", "Chère", "heiße", "heißt", "Name ist", "Liebe",
+          "Lieber", "зовут", "Уважаемый", "Уважаемая"]
+AFTER = re.compile(r"""(?:,[ ]\d\d(?=,)|,?[ ](?:said|says|wrote|writes|told|asked|replied|explained|added|was[ ]born|lives|lived|works|
+    worked|died|married|dijo|escribió|nació|vive|trabaja|a[ ]dit|a[ ]écrit|est[ ]née?|habite|travaille|sagte|sagt|schrieb|wohnt|
+    arbeitet|wurde[ ]geboren|сказала?|написала?|родил(?:ся|ась)|живёт))\b""", re.VERBOSE)
 
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûäöüëï", "аеиоуыэюя",
              "бвгджзклмнпрстфхцчшщ")
 GROUPS = {letter: (group, at) for group in ALPHABETS for at, letter in enumerate(group)}
 
 SURNAME = r"(?:[^\W\d_a-zа-яß-ÿ][^\W\d_]+(?:[-'’][^\W\d_]+)*)"
-FIRST = "|".join(sorted((name for names in FIRST_NAMES.values() for name in names), key=len, reverse=True))
+NO_NAMES = "Sir Sirs Madam Customer Customers Friend Friends Colleague Colleagues Team All Everyone".split()  # after Dear
+NOT_TITLED = rf"(?!(?:{'|'.join(TITLES + NO_NAMES)})\b)"
 ENTITIES = re.compile(rf"""
     (?P<email>[\w.+%-]+@[\w-]+(?:\.[\w-]+)+)
     |(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){{3}}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)
@@ -55,8 +90,16 @@ ENTITIES = re.compile(rf"""
     |(?<!\w)(?P<ssn>\d{{3}}-\d{{2}}-\d{{4}})(?![\w-])
     |(?<![\w.,+])(?P<phone>\+\d{{1,3}}[ .-]?(?:\(\d{{1,5}}\)[ .-]?)?\d{{2,5}}(?:[ .-]?\d{{2,5}}){{1,4}}
         |\(\d{{3}}\)[ ]?\d{{3}}-\d{{4}}|\d{{3}}-\d{{3}}-\d{{4}})(?![\w-])
-    |\b(?:{"|".join(TITLES)})\b\.?[ ](?P<titled>(?:(?:{FIRST})[ ])?{SURNAME}(?:[ ]{SURNAME})?)
-    |\b(?P<named>(?:{FIRST})[ ]{SURNAME})\b""", re.VERBOSE)
+    |\b(?:(?:{"|".join(TITLES)})\b\.?|{"|".join(map(re.escape, BEFORE))})[ ](?P<titled>{NOT_TITLED}{SURNAME}(?:[ ]{SURNAME}){{0,2}})
+    |\b(?P<named>{NOT_TITLED}{SURNAME}(?:[ ]{NOT_TITLED}{SURNAME}){{1,3}})\b""", re.VERBOSE)
+LISTED = frozenset(name for names in FIRST_NAMES.values() for name in names)
+
+
+def person_in(words: str, after: str) -> str:
+    """The name at the end of some capitalized words: from a first name on, or all of them if ``after`` tells of a person."""
+    parts = words.split(" ")
+    start = next((at for at, part in enumerate(parts[:-1]) if part.capitalize() in LISTED), None)
+    return " ".join(parts[start:]) if start is not None else words if AFTER.match(after) else ""
 
 
 def luhn(digits: str) -> int:
@@ -67,15 +110,26 @@ def luhn(digits: str) -> int:
 class Surrogates:
     """Makes surrogates with a secret key."""
 
-    def __init__(self, key: bytes):
-        self.key = key
+    def __init__(self, key: bytes, moved: dict[str, int] | None = None):
+        """``moved`` has the marks of entities whose surrogate was taken, and how often."""
+        self.key, self.moved = key, moved or {}
         self.names = {}
         for (script, gender), names in FIRST_NAMES.items():
-            mixed = sorted(names)
+            mixed = sorted(set(names))
             random.Random(hmac.new(key, f"{script} {gender}".encode(), hashlib.sha256).digest()).shuffle(mixed)
             # each name stands for the next one in the key's order
             self.names |= {name: mixed[(at + 1) % len(mixed)] for at, name in enumerate(mixed)}
-        self.made = Remembered(lambda entity: self.make(*entity), 100_000)
+        self.made = Remembered(lambda entity: self.free(*entity), 100_000)
+
+    def mark(self, kind: str, entity: str) -> str:
+        """Stands for an entity where its clear text must not be kept."""
+        return hmac.new(self.key, f"mark {kind} {entity.lower()}".encode(), hashlib.sha256).hexdigest()
+
+    def free(self, kind: str, entity: str) -> str:
+        new = self.make(kind, entity)
+        for _ in range(self.moved.get(self.mark(kind, entity), 0) if self.moved else 0):
+            new = self.make(kind, new)
+        return new
 
     def exchanged(self, text: str, purpose: str) -> str:
         """Exchange each letter and digit within its group, keeping capitals.
@@ -118,14 +172,17 @@ class Surrogates:
         if kind == "iban":
             return entity[:2] + self.exchanged(entity[2:], kind)
         if kind in ("titled", "named"):
-            first, _, rest = entity.partition(" ")
-            if rest and first in self.names:
-                return f"{self.names[first]} {self.name(rest)}"
-            return self.name(entity)
+            return " ".join(map(self.name, entity.split(" ")))
         return self.filled(entity, self.exchanged(re.sub(r"\D", "", entity), kind))
 
-    def name(self, words: str) -> str:
-        return " ".join(self.exchanged(word, "name") for word in words.split(" "))
+    def name(self, word: str) -> str:
+        """Listed first names stand for each other; other names are exchanged until they are none of these."""
+        if listed := self.names.get(word) or self.names.get(word.capitalize()):
+            return listed.upper() if word.isupper() else listed
+        new = self.exchanged(word, "name")
+        while new.capitalize() in self.names:
+            new = self.exchanged(new, "name")
+        return new
 
     def address(self, number: int) -> str:
         """Exchange an IP address by mixing its halves; this too can be undone."""
@@ -142,46 +199,74 @@ class Surrogates:
 
     def replace(self, text: str | None) -> tuple[str | None, list[tuple[str, str, str]]]:
         """The text with surrogates, and ``(kind, entity, surrogate)`` for each place."""
-        found = []
-
-        def surrogate(match: re.Match) -> str:
+        places, names = [], set()
+        for match in ENTITIES.finditer(text or ""):
             kind = match.lastgroup if match.lastgroup != "gap" else "card"
-            entity = match[kind]
-            new = self.made[kind, entity]
-            found.append((kind, entity, new))
-            start = match.start(kind) - match.start()
-            return match[0][:start] + new + match[0][start + len(entity):]
+            entity, end = match[kind], match.end(kind)
+            if kind == "named":
+                entity = person_in(entity, text[end:end + 20])
+            if entity:
+                places.append((end - len(entity), end, kind, entity))
+            if entity and kind in ("titled", "named"):
+                names.update(entity.split(" "))
+        if names:  # the same people are also mentioned by one name
+            mention = re.compile(rf"\b(?:{'|'.join(map(re.escape, sorted(names, key=len, reverse=True)))})\b")
+            gaps = zip([0, *(end for _, end, *_ in places)], [*(start for start, *_ in places), len(text)], strict=True)
+            places += [(match.start(), match.end(), "named", match[0]) for start, end in gaps for match in mention.finditer(text, start, end)]
+            places.sort()
+        found = [(kind, entity, self.made[kind, entity]) for *_, kind, entity in places]
+        if not found:
+            return text, found
+        pieces, at = [], 0
+        for (start, end, *_), (*_, new) in zip(places, found, strict=True):
+            pieces += [text[at:start], new]
+            at = end
+        return "".join([*pieces, text[at:]]), found
+
+
+def _replaced(docs: DataFrame, key: bytes, moved: dict[str, int]) -> DataFrame:
+    """``doc_id, text, replaced, found``; ``found`` has the entities' marks and their surrogates."""
+    def make() -> Callable[..., tuple]:
+        surrogates = Surrogates(key, moved)
 
-        return (None, found) if text is None else (ENTITIES.sub(surrogate, text), found)
+        def row(doc_id, text):
+            new, found = surrogates.replace(text)
+            return doc_id, new, len(found), [
+                {"kind": kind, "mark": surrogates.mark(kind, entity), "surrogate": made.lower()} for kind, entity, made in set(found)]
+        return row
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return map_rows(docs.select("doc_id", "text"), make, f"doc_id {kind}, text string, replaced int, "
+                    "found array<struct<kind:string,mark:string,surrogate:string>>")
+
+
+def _collisions(replaced: DataFrame) -> DataFrame:
+    found = replaced.select(F.inline("found")).distinct()
+    return found.groupBy("kind", "surrogate").agg(F.sort_array(F.collect_set("mark")).alias("marks")).where(F.size("marks") > 1)
 
 
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """``doc_id, text, replaced`` for each document: the text with surrogates and their number.
 
     A null text stays null and an empty one empty. Texts without personal data stay as
-    they are. Equal texts get equal results.
+    they are. Equal texts get equal results. Results are stored and all their entities
+    checked; if two have one surrogate, one of them moves on to another.
     """
-    def make() -> Callable[..., tuple]:
-        surrogates = Surrogates(key)
-
-        def row(doc_id, text):
-            new, found = surrogates.replace(text)
-            return doc_id, new, len(found)
-        return row
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_rows(docs.select("doc_id", "text"), make, f"doc_id {kind}, text string, replaced int")
+    moved: dict[str, int] = {}
+    while True:
+        folder = new_run_dir(docs.sparkSession, "surrogates")
+        _replaced(docs, key, moved).write.parquet(folder)
+        replaced = docs.sparkSession.read.parquet(folder)
+        met = _collisions(replaced).collect()
+        if not met:
+            return replaced.drop("found")
+        for mark in {mark for row in met for mark in row.marks[1:]}:
+            moved[mark] = moved.get(mark, 0) + 1
 
 
 def surrogate_collisions(docs: DataFrame, key: bytes) -> DataFrame:
     """``kind, surrogate, entities`` for surrogates that stand for more than one entity; none are expected."""
-    def make() -> Callable[..., list]:
-        surrogates = Surrogates(key)
-        return lambda text: [(kind, entity.lower(), new.lower()) for kind, entity, new in surrogates.replace(text)[1]]
-
-    found = flat_map_rows(docs.select("text"), make, "kind string, entity string, surrogate string").distinct()
-    return (found.groupBy("kind", "surrogate").agg(F.count(F.lit(1)).alias("entities"))
-            .where(F.col("entities") > 1))
+    return _collisions(_replaced(docs, key, {})).select("kind", "surrogate", F.size("marks").alias("entities"))
 
 
 def pseudonymize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

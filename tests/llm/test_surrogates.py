@@ -42,6 +42,32 @@ def test_names_match_gender_and_script(surrogates):
     assert not {"Anna", "Miller", "John", "Smith", "Иван", "Петров"} & set(re.findall(r"\w+", new))
 
 
+@pytest.mark.parametrize("text, gone", [
+    ("Yesterday Emily Johnson came. Johnson left, and so did Emily.", "Emily Johnson"),
+    ("John Smith came. Later Smith left.", "John Smith"), ("We met Zorblat Quendry, 41, there.", "Zorblat Quendry"),
+    ("Then Zorblat Quendry said no.", "Zorblat Quendry"), ("My name is Zorblat. Ask Zorblat!", "Zorblat")])
+def test_people_are_found_and_stay_the_same(surrogates, text, gone):
+    """The people are made up."""
+    new, found = surrogates.replace(text)
+    assert not set(gone.split()) & set(re.findall(r"\w+", new))
+    for word in gone.split():
+        assert new.count(surrogates.name(word)) == text.count(word)
+    for other in ("The New York office and the Red Sea.", "Dear Sir or Madam, hello."):
+        assert surrogates.replace(other) == (other, [])
+
+
+def test_no_other_name_gets_a_listed_first_name(surrogates):
+    """Names of two to four letters, so many that some would meet a listed name."""
+    names = [a + b + c + d for a in "BCDKLMNPRST" for b in "aeiou" for c in "bcdklmnprst" for d in "aeiou"] + ["John", "JOHN"]
+    made = [surrogates.name(name).lower() for name in dict.fromkeys(names)]
+    assert len(set(made)) == len({name.lower() for name in names})
+
+
+def test_taken_surrogates_move_on(surrogates):
+    mark = surrogates.mark("email", "a@b.org")
+    assert Surrogates(b"test key", {mark: 1}).made["email", "a@b.org"] != surrogates.made["email", "a@b.org"]
+
+
 def test_different_entities_never_meet(surrogates):
     assert len({surrogates.exchanged(f"{number:05d}", "card") for number in range(100_000)}) == 100_000
     assert len({surrogates.address(number) for number in range(70_000)}) == 70_000
