@@ -4,7 +4,8 @@ Every long run of letters, digits and key characters is a candidate, most of the
 false positives: long words, card numbers, file names. A random forest removes
 them. It looks at a candidate's length, at the changes between kinds of characters,
 at how much of it consists of common words, at the document's path, and at the
-neighbouring words, and it is trained on findings that were labelled before.
+neighbouring words, and it is trained on findings that were labelled before. Where nobody has labelled any,
+``label_by_signs`` labels those that several independent signs agree on.
 Everything runs as column functions and Spark ML stages.
 """
 
@@ -16,14 +17,21 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitepulse.llm.batches import read_documents
+from sitepulse.session import new_run_dir
+
 CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
 COMMON_WORDS = 300  # the dictionary's size
 TRAINING_ROWS = 10_000  # labelled findings of each kind that the forest learns from, about
 NUMBERS = ("length", "digits", "kind_changes", "case_changes", "vowels", "common")
 NAMES = ("path", "word_before", "second_before", "word_after")
+# Words in the names that credentials are assigned to, in any case.
+CREDENTIAL_NAME = "(?i)token|secret|passw|pwd|credential|auth|api.?key|access.?key|private.?key"
+# How keys of common services and signed web tokens begin.
+KEY_FORMAT = "^(AKIA|ASIA|ghp_|gho_|sk_live_|sk-|xox[abp]-|glpat-|AIza|eyJ)"
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
@@ -74,8 +82,22 @@ def with_features(candidates: DataFrame, dictionary: list[str]) -> DataFrame:
     })
 
 
-def train_filter(labelled: DataFrame, rows: int = TRAINING_ROWS) -> PipelineModel | None:
-    """Learn from candidates with features and a boolean ``is_secret``.
+def label_by_signs(candidates: DataFrame) -> DataFrame:
+    """Candidates with features and a boolean ``is_secret``, null where the signs disagree.
+
+    The signs are a name that credentials go by, with an assignment before the value; the
+    format of a known kind of key; and a value of mixed letters and digits without common
+    words. Two signs make a secret, none makes a false positive.
+    """
+    name = F.concat_ws(" ", "second_before", "word_before")
+    assigned = name.rlike(CREDENTIAL_NAME) & name.rlike("[=:]")
+    mixed = F.col("digits").between(0.05, 0.95) & (F.col("kind_changes") > 0.1) & (F.col("common") < 0.3)
+    signs = sum(sign.cast("int") for sign in (assigned, F.col("value").rlike(KEY_FORMAT), mixed))
+    return candidates.withColumn("is_secret", F.when(signs >= 2, True).when(signs == 0, False))
+
+
+def train_filter(labelled: DataFrame, folder: str, rows: int = TRAINING_ROWS) -> PipelineModel | None:
+    """Learn from candidates with features and a boolean ``is_secret``; the model is stored in ``folder``.
 
     About ``rows`` findings of each kind are drawn by a hash of their value and place.
     Returns None unless both kinds are there.
@@ -89,19 +111,14 @@ def train_filter(labelled: DataFrame, rows: int = TRAINING_ROWS) -> PipelineMode
     stages = [FeatureHasher(inputCols=list(NAMES), outputCol="names", numFeatures=64),
               VectorAssembler(inputCols=[*NUMBERS, "names"], outputCol="features"),
               RandomForestClassifier(labelCol="label", numTrees=20, maxDepth=6, seed=7)]
-    return Pipeline(stages=stages).fit(drawn.withColumn("label", F.col("is_secret").cast("double")))
+    Pipeline(stages=stages).fit(drawn.withColumn("label", F.col("is_secret").cast("double"))).save(folder)
+    # A fitted forest refers to the session through its training summary and can't always
+    # be sent to tasks; one that is read again has no summary.
+    return PipelineModel.load(folder)
 
 
-def find_secrets(docs: DataFrame, labelled: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """``doc_id, at, value_sha256, length, score`` for each secret; the secret itself isn't repeated.
-
-    ``labelled`` has the columns of ``find_candidates`` and a boolean ``is_secret``.
-    Unless it holds both true and false findings, every candidate is reported with a
-    null score.
-    """
-    dictionary = common_words(docs)
-    candidates = with_features(find_candidates(docs), dictionary)
-    model = train_filter(with_features(labelled, dictionary))
+def keep_secrets(candidates: DataFrame, model: PipelineModel | None, least_score: float) -> DataFrame:
+    """``doc_id, at, value_sha256, length, score`` of candidates with features that the model believes."""
     if model is None:
         scored = candidates.withColumn("score", F.lit(None).cast("double"))
     else:
@@ -109,3 +126,29 @@ def find_secrets(docs: DataFrame, labelled: DataFrame, least_score: float = 0.5)
                   .where(F.col("score") >= least_score))
     return scored.select("doc_id", "at", F.sha2(F.col("value").cast("binary"), 256).alias("value_sha256"),
                          F.col("length").cast("int").alias("length"), "score")
+
+
+def store_candidates(docs: DataFrame, dictionary: list[str], folder: str) -> DataFrame:
+    """The candidates of ``docs`` with features, found once and read from ``folder`` from then on."""
+    with_features(find_candidates(docs), dictionary).write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
+def find_secrets(docs: DataFrame, labelled: DataFrame, least_score: float = 0.5) -> DataFrame:
+    """``doc_id, at, value_sha256, length, score`` for each secret; the secret itself isn't repeated.
+
+    ``labelled`` has the columns of ``find_candidates`` and a boolean ``is_secret``.
+    Unless it holds both true and false findings, every candidate is reported with a
+    null score.
+    """
+    folder, dictionary = new_run_dir(docs.sparkSession, "secret_scan"), common_words(docs)
+    model = train_filter(with_features(labelled, dictionary), f"{folder}/model")
+    return keep_secrets(store_candidates(docs, dictionary, f"{folder}/candidates"), model, least_score)
+
+
+def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the secrets in all documents, with a forest trained on findings that are labelled by signs."""
+    docs, folder = read_documents(spark, tables_dir), new_run_dir(spark, "secret_scan")
+    candidates = store_candidates(docs, common_words(docs), f"{folder}/candidates")
+    model = train_filter(label_by_signs(candidates), f"{folder}/model")
+    return keep_secrets(candidates, model, 0.5)

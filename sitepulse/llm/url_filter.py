@@ -15,9 +15,11 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitepulse.session import table_path
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 #: Host, path and verdict of the standing site rules; the longest that fits decides.
@@ -28,6 +30,15 @@ SITE_RULES = (
     ("org", "/fr/", "allow"),
 )
 
+#: Words in the names of hosts that are not wanted, by kind.
+UNWANTED_HOSTS = {
+    "gambling": "casino|casinos|bet|bets|betting|poker|slots",
+    "pills": "pill|pills|pharmacy",
+    "ad tracking": "ad|ads|adserver|track|tracker|tracking",
+    "adult": "adult|porn|sex|xxx",
+    "link farm": "spam|farm|linkfarm",
+}
+
 BITS_SET = 4  # of a block's 64, for each URL
 BLOCK_URLS = 5  # URLs to a block, on average
 MAX_BLOCKS = 1 << 22  # the filter takes 32 MB of bits at most; a longer list only passes more pages on
@@ -105,3 +116,15 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules=SITE_RULES) -> DataFra
     return certain.select(*columns).unionByName(checked.select(*columns)).select(
         "page_id", "host", "path", F.col("decided.rule").alias("rule"),
         F.coalesce("decided.verdict", F.when(F.col("listed"), "block").otherwise("allow")).alias("verdict"))
+
+
+def unwanted_urls(pages: DataFrame) -> DataFrame:
+    """``url`` of the pages on hosts of every unwanted kind."""
+    return pages.where(url_host(F.col("url")).rlike(
+        rf"(^|[.-])({'|'.join(UNWANTED_HOSTS.values())})([.-]|$)")).select("url")
+
+
+def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge all pages; those on unwanted hosts form the list to block."""
+    pages = spark.read.parquet(table_path(tables_dir, "pages"))
+    return judge_urls(pages, unwanted_urls(pages))

@@ -6,6 +6,8 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from sitepulse.llm import secret_scan
 
@@ -50,3 +52,27 @@ def test_without_both_kinds_of_labels_all_stay(docs):
     found = secret_scan.find_secrets(docs, labelled)
     assert found.count() == 901 and found.where("score is not null").count() == 0
     assert secret_scan.find_secrets(docs.where("false"), labelled.where("false")).count() == 0
+
+
+def test_scan_after_an_observation(spark, tmp_path):
+    """The signs label the findings; an observation made before must not keep the forest from its tasks."""
+    rows = [(n, f'set API_KEY = "{secret()}" here' if n % 2 else f"about {WORDS[n % 6]}{WORDS[n % 5]} today", "notes")
+            for n in range(200)]
+    rows += [(None, None, None), (900, "", None), (901, f"password: {secret()}", None), (901, f"password: {secret()}", None)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    table.withColumn("value", F.lit("clash")).withColumn("label", F.lit(1)).write.parquet(f"{tmp_path}/documents.parquet")
+    seen = Observation("rows")
+    table.observe(seen, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
+    assert seen.get["rows"] == 204
+    found = [row.doc_id for row in secret_scan.scan_secrets(spark, str(tmp_path)).collect()]
+    assert sorted(found) == [*range(1, 200, 2), 901, 901]
+
+
+def test_signs(spark):
+    key = secret()
+    words = [("AWS_SECRET", "=", key, True), ("Password", ":", key, True), ("the", "key", "AKIA" + key[:16].upper(), True),
+             ("the", "word", WORDS[0] + WORDS[1], False), ("the", "commit", key, None)]
+    text = " ; ".join(" ".join(row[:3]) for row in words)
+    found = secret_scan.label_by_signs(secret_scan.with_features(secret_scan.find_candidates(
+        spark.createDataFrame([(1, text, "x")], "doc_id int, text string, source string")), ["the"]))
+    assert [row.is_secret for row in found.orderBy("at").collect()] == [row[3] for row in words]

@@ -50,3 +50,19 @@ def test_runs_without_python(spark):
     pages = spark.createDataFrame([(1, "x://a.com")], "page_id bigint, url string")
     plan = url_filter.judge_urls(pages, pages)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+#: Made up for the test; no site rule fits these hosts and paths.
+HOSTS = {
+    "gambling": ["m.casino-win.example.com", "free-bets.example.com"], "pills": ["cheap-pills.example.com"],
+    "ad tracking": ["m.ads-track.example.com"], "adult": ["blog.adult-x.example.com"], "link farm": ["spam-farm.example.com"],
+    None: ["blog.example.com", "farmers.example.com", "alphabets.example.com", "tracks.example.org"],
+}
+
+
+def test_every_unwanted_kind_is_blocked(spark, tmp_path):
+    assert set(HOSTS) - {None} == set(url_filter.UNWANTED_HOSTS)
+    rows = [(f"{kind} {host}", f"https://{host}/en/page") for kind, hosts in HOSTS.items() for host in hosts]
+    spark.createDataFrame(rows, "page_id string, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = {r.page_id: (r.rule, r.verdict) for r in url_filter.judge_pages(spark, str(tmp_path)).collect()}
+    assert found == {page: (None, "allow" if page.startswith("None") else "block") for page, _ in rows}
