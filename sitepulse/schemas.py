@@ -93,6 +93,8 @@ SPEED_PARTS = _schema(
     ("view_count", LongType()),
     ("sketch", BinaryType()),
 )
+# When the batch job last found new archive rows for a key.
+CHANGES_VIEW = _schema(("site", StringType()), ("timestamp_bucket", LongType()), ("changed_ms", LongType()))
 VIEW_KEY = ("site", "timestamp_bucket")
 ACTION_COUNT_COLUMNS = ("fav_count", "comm_count", "view_count")
 
@@ -176,6 +178,7 @@ __all__ = [
     "ACTION_FACT",
     "ACTION_TYPE_DIM",
     "ARCHIVE_PARTITION_COLUMNS",
+    "CHANGES_VIEW",
     "EVENT_COLUMNS",
     "EVENT_FIELDS",
     "FACT_COLUMNS",

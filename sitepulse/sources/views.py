@@ -1,12 +1,11 @@
 """Stored aggregate views keyed by (site, timestamp_bucket), with keyed upsert.
 
-A view is Parquet partitioned by ``bucket_day`` (the UTC day of the bucket), so
-an upsert rewrites only the days it touches. Upserting merges with the stored
-rows instead of overwriting whole partitions -- an update that carries only
-changed keys must not erase the other sites of the same bucket. The merged
-days are staged first and then swapped in. A swap that was interrupted is
-finished from its staged copy before the next upsert, so no stored row is lost.
-This assumes a single writer per view.
+An upsert only writes the rows it was given, with a version above all earlier ones. It
+reads and rewrites nothing, however many days its rows touch. Readers take the newest
+version of each key. Now and then an upsert folds folders of about the same size into one
+larger folder, newest versions only, so readers meet few folders and each row is
+rewritten a few times in all. A write counts once it is complete (see ``folder_log``):
+interrupted ones lose nothing. This assumes a single writer per view.
 """
 
 from __future__ import annotations
@@ -17,99 +16,84 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from sitepulse.functions.timeutil import day_start
 from sitepulse.schemas import VIEW_KEY
-from sitepulse.sources import files
-from sitepulse.sources.tables import read_parquet
+from sitepulse.sources import files, folder_log
 
-VIEW_PARTITION = "bucket_day"
-
-
-def _with_partition(rows: DataFrame, schema: StructType) -> DataFrame:
-    return rows.select(*[f.name for f in schema.fields]).withColumn(
-        VIEW_PARTITION, day_start(F.col("timestamp_bucket")))
+VERSION = "row_version"
+FOLDERS_OF_A_SIZE = 8  # are folded into one of the next size
 
 
 def create_view_table(spark: SparkSession, path: str, schema: StructType) -> None:
     """Create an empty view at ``path`` unless one exists."""
-    if files.has_data(spark, path):
-        return
-    empty = spark.createDataFrame([], schema)
-    _with_partition(empty, schema).write.mode("overwrite").partitionBy(VIEW_PARTITION).parquet(path)
-
-
-def read_view(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A stored view with its schema's columns (the partition column dropped)."""
-    return read_parquet(spark, path, schema)
+    if not folder_log.exists(spark, path):
+        write_view(spark, spark.createDataFrame([], schema), path, schema)
 
 
-def _staging(path: str) -> str:
-    return f"{path.rstrip('/')}/_staging"
+def _name(version: int, size: int) -> str:
+    return f"rows-{version:012d}-{size}-{uuid.uuid4().hex}"
 
 
-def _swap_in(spark: SparkSession, staging: str, path: str, schema: StructType) -> None:
-    """Replace the days present in ``staging``; doing it again changes nothing."""
-    (spark.read.schema(StructType(schema.fields + [_day_field()])).parquet(staging)
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(VIEW_PARTITION).parquet(path))
+def _version_and_size(name: str) -> tuple[int, int]:
+    _, version, size, _ = name.split("-")
+    return int(version), int(size)
 
 
-def finish_swaps(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Finish swaps whose staged days are complete but which were interrupted."""
-    for name in files.names_in(spark, _staging(path)):
-        staging = f"{_staging(path)}/{name}"
-        if files.exists(spark, f"{staging}/_SUCCESS") and not files.exists(spark, f"{staging}/_APPLIED"):
-            _swap_in(spark, staging, path, schema)
-            files.write_text(spark, f"{staging}/_APPLIED", "")
+def _read(spark: SparkSession, path: str, schema: StructType, key: tuple[str, ...], folders: list[str],
+          with_version: bool = False) -> DataFrame:
+    """The newest version of each key in some folders; one folder holds each key once."""
+    columns = [*schema.names, VERSION] if with_version else schema.names
+    stored = StructType([*schema.fields, StructField(VERSION, LongType())])
+    if not folders:
+        return spark.createDataFrame([], stored).select(*columns)
+    rows = spark.read.schema(stored).parquet(*[f"{path.rstrip('/')}/{name}" for name in folders])
+    if len(folders) > 1:
+        rows = rows.groupBy(*key).agg(*[F.max_by(name, VERSION).alias(name) for name in schema.names if name not in key],
+                                      F.max(VERSION).alias(VERSION))
+    return rows.select(*columns)
 
 
-def read_days(spark: SparkSession, path: str, schema: StructType, days: list[int]) -> DataFrame:
-    """The stored rows of some days; only their folders are read."""
-    return (spark.read.schema(StructType(schema.fields + [_day_field()])).parquet(path)
-            .where(F.col(VIEW_PARTITION).isin(days)))
+def read_view(spark: SparkSession, path: str, schema: StructType, key: tuple[str, ...] = VIEW_KEY) -> DataFrame:
+    """A stored view with its schema's columns. Filters on the key reach the scan."""
+    return _read(spark, path, schema, key, folder_log.live_folders(spark, path))
 
 
 def upsert_view(spark: SparkSession, rows: DataFrame, path: str, schema: StructType,
                 key: tuple[str, ...] = VIEW_KEY) -> None:
-    """Replace stored rows whose key appears in ``rows`` and keep all others.
+    """Replace stored rows whose key appears in ``rows``, which has each key once, and keep all others.
 
-    New rows replace old ones whole; counts are never added. Only the days
-    touched by ``rows`` are read and rewritten.
+    New rows replace old ones whole; counts are never added.
     """
-    finish_swaps(spark, path, schema)
-    fresh = _with_partition(rows, schema).persist()
-    try:
-        if not files.has_data(spark, path):
-            fresh.write.mode("overwrite").partitionBy(VIEW_PARTITION).parquet(path)
-            return
-        # Touched days form a small, time-bounded list; used as a static
-        # partition filter so only those folders are read.
-        days = [r[0] for r in fresh.select(VIEW_PARTITION).distinct().collect()]
-        if not days:
-            return
-        stored = read_days(spark, path, schema, days)
-        if stored.isEmpty():
-            # Nothing stored for these days: the new rows are the whole content.
-            (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy(VIEW_PARTITION).parquet(path))
-            return
-        kept = stored.join(fresh.select(*key), list(key), "left_anti")
-        merged = kept.unionByName(fresh)
-        staging = f"{_staging(path)}/{uuid.uuid4().hex}"
-        merged.write.mode("overwrite").partitionBy(VIEW_PARTITION).parquet(staging)
-        _swap_in(spark, staging, path, schema)
-        files.remove_own(spark, staging)
-    finally:
-        fresh.unpersist()
-
-
-def _day_field() -> StructField:
-    return StructField(VIEW_PARTITION, LongType(), True)
+    live = folder_log.live_folders(spark, path)
+    name = _name(1 + max((_version_and_size(old)[0] for old in live), default=0), 0)
+    _write(rows, path, name, schema)
+    folder_log.record(spark, path, name)
+    _fold(spark, path, schema, key, [*live, name])
+
+
+def _write(rows: DataFrame, path: str, name: str, schema: StructType) -> None:
+    """Rebalanced first, so that a few rows from many tasks don't make many files."""
+    version = F.lit(_version_and_size(name)[0]).cast("bigint")
+    rows.select(*schema.names, version.alias(VERSION)).hint("rebalance").write.parquet(f"{path.rstrip('/')}/{name}")
+
+
+def _fold(spark: SparkSession, path: str, schema: StructType, key: tuple[str, ...], live: list[str]) -> None:
+    """Fold the folders of each size that has many of them, smallest size first."""
+    size = 0
+    while len(old := [name for name in live if _version_and_size(name)[1] == size]) >= FOLDERS_OF_A_SIZE:
+        new = _name(max(_version_and_size(name)[0] for name in old), size + 1)
+        # In order of time, so that a filter on the bucket skips most of a file.
+        (_read(spark, path, schema, key, old, with_version=True).repartitionByRange("timestamp_bucket", "site")
+         .sortWithinPartitions("timestamp_bucket", "site").write.parquet(f"{path.rstrip('/')}/{new}"))
+        folder_log.replace(spark, path, new, old)
+        live, size = [*(name for name in live if name not in old), new], size + 1
 
 
 def write_view(spark: SparkSession, rows: DataFrame, path: str, schema: StructType) -> None:
-    """Replace a whole view with ``rows``."""
-    _with_partition(rows, schema).write.mode("overwrite").partitionBy(VIEW_PARTITION).parquet(path)
+    """Replace a whole view with ``rows``, which may be read from it."""
+    live = folder_log.live_folders(spark, path)
+    name = _name(1 + max((_version_and_size(old)[0] for old in live), default=0), 0)
+    _write(rows, path, name, schema)
+    folder_log.replace(spark, path, name, live)
 
 
 def write_horizon(spark: SparkSession, path: str, horizon_ms: int) -> None:

@@ -11,8 +11,10 @@ import pytest
 from sitepulse.config import DEFAULT_SETTINGS
 from sitepulse.operators.aggregates import actions_by_bucket
 from sitepulse.operators.ingest import attach_lineage, valid_records
+from sitepulse.schemas import ACTIONS_VIEW
 from sitepulse.session import new_run_dir
-from sitepulse.sources import archive, star as star_io
+from sitepulse.sources import archive, views
+from sitepulse.sources import star as star_io
 from sitepulse.streaming import speed_layer
 from sitepulse.streaming.file_drop import run_file_drop_counts
 from sitepulse.streaming.star_stream import load_available, start_star_loader
@@ -73,10 +75,10 @@ def test_snapshot_keeps_latest_total(spark):
                                [wire(H0 + 2, "a", "page_view", "V1"), wire(H0 + 3, "b", "comment", "V1")]]):
         land(spark, f"{run}/in", lines, i * 10)
         events = valid_records(read_topic_stream(spark, f"{run}/in", max_files_per_trigger=1), keep=())
-        query = speed_layer.start_changelog(spark, speed_layer.running_action_counts(events), paths["changelog"],
-                                            checkpoint=f"{run}/ck", available_now=True)
+        query = speed_layer.start_snapshot(spark, speed_layer.running_action_counts(events), paths["snapshot"],
+                                           checkpoint=f"{run}/ck", available_now=True)
         speed_layer.await_done(query)
-    snapshot = speed_layer.latest_snapshot(speed_layer.read_changelog(spark, paths["changelog"]))
+    snapshot = views.read_view(spark, paths["snapshot"], ACTIONS_VIEW)
     assert view(spark, snapshot) == [("a", H0, 0, 0, 2), ("b", H0, 0, 1, 0)]
 
 

@@ -12,7 +12,7 @@ from sitepulse.operators.serving import site_actions_disjoint
 from sitepulse.plans import batch_layer
 from sitepulse.schemas import ACTIONS_VIEW, VISITORS_VIEW
 from sitepulse.session import new_run_dir
-from sitepulse.sources import archive, files, views
+from sitepulse.sources import archive, files, folder_log, views
 from tests.helpers import H0, HOUR, MINUTE, master_df
 
 
@@ -55,9 +55,12 @@ def test_refresh_twice_changes_nothing_and_records_horizon(spark):
     assert view_rows(spark, batch_layer.actions_view_path(root)) == stored
     # the unknown action still makes a row; the empty visitor counts once
     assert ("b", H0 + HOUR, 0, 0, 0, 1) in first
+    assert views.read_horizon(spark, batch_layer.horizon_path(root)) is None, "the hour before was never computed"
+    batch_layer.refresh_batch_views(spark, master, root, now_ms=now, since_ms=0)
     assert views.read_horizon(spark, batch_layer.horizon_path(root)) == H0 + HOUR
+    batch_layer.refresh_batch_views(spark, master.where("timestamp_ms > 0"), root, now_ms=now)
     visitors = view_rows(spark, batch_layer.visitors_view_path(root), VISITORS_VIEW)
-    assert visitors == [("a", H0 + HOUR, 1), ("b", H0 + HOUR, 1)]
+    assert visitors == [("a", H0, 1), ("a", H0 + HOUR, 1), ("b", H0 + HOUR, 1)]
 
 
 def test_backfill_finalizes_late_event(spark):
@@ -102,16 +105,24 @@ def test_compaction_keeps_every_row(spark):
     assert not archive.append_batch(spark, master_df(spark, [(H0, "b", "page_view", "V9")]), path, "b0")
 
 
-def test_interrupted_archive_batch_is_written_anew(spark):
+def die(*_):
+    raise RuntimeError("stopped")
+
+
+@pytest.mark.parametrize("data_complete", [True, False])
+def test_interrupted_archive_batch_is_made_up_for(spark, monkeypatch, data_complete):
     path = _dir(spark, "broken")
     rows = master_df(spark, [(H0, "a", "page_view", "V1"), (H0 + HOUR, "a", "page_view", "V1")])
     archive.append_batch(spark, rows, path, "q-1")
-    archive.append_batch(spark, rows, path, "q-2")
-    # as if the job had died before the second batch was complete
-    files.remove_own(spark, f"{path}/batch=q-2/_SUCCESS")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(folder_log, "record", die)
+        archive.append_batch(spark, rows, path, "q-2")
+    if not data_complete:
+        files.remove_own(spark, f"{path}/batch=q-2/_SUCCESS")
     assert archive.read_archive(spark, path).count() == 2
     assert archive.append_batch(spark, rows, path, "q-2")
     assert archive.read_archive(spark, path).count() == 4
+    assert not archive.append_batch(spark, rows, path, "q-2")
 
 
 def test_interrupted_compaction_changes_nothing(spark, monkeypatch):
@@ -119,9 +130,6 @@ def test_interrupted_compaction_changes_nothing(spark, monkeypatch):
     for batch in range(2):
         archive.append_batch(spark, master_df(spark, [(H0, "a", "page_view", "V1")]), path, f"b{batch}")
 
-    def die(*_):
-        raise RuntimeError("stopped")
-
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         patch.setattr(files, "write_new_text", die)
         archive.compact(spark, path)
@@ -130,21 +138,122 @@ def test_interrupted_compaction_changes_nothing(spark, monkeypatch):
     assert archive.read_archive(spark, path).count() == 2
 
 
-def test_interrupted_upsert_loses_no_row(spark, monkeypatch):
-    path = _dir(spark, "swap")
-    stored = spark.createDataFrame([("a", H0, 1, 0, 0), ("b", H0, 2, 0, 0)], ACTIONS_VIEW)
-    views.write_view(spark, stored, path, ACTIONS_VIEW)
+def test_reads_list_no_replaced_batch(spark, monkeypatch):
+    path, listed = _dir(spark, "listing"), []
+    names_in, read = files.names_in, spark.read.__class__.parquet
+    for batch in range(6):
+        archive.append_batch(spark, master_df(spark, [(H0, "a", "page_view", f"V{batch}")]), path, f"b{batch}")
+        archive.compact(spark, path)
+    archive.append_batch(spark, master_df(spark, [(H0, "a", "page_view", "V9")]), path, "new")
+    monkeypatch.setattr(files, "names_in", lambda spark, where: listed.extend(found := names_in(spark, where)) or found)
+    monkeypatch.setattr(spark.read.__class__, "parquet", lambda self, *paths: listed.extend(paths) or read(self, *paths))
+    assert archive.read_archive(spark, path).count() == 7
+    assert not any(f"b{batch}" in name.split("=")[-1:] for name in listed for batch in range(5))
+    assert len(folder_log.replaced_folders(spark, path)) == 6
+
+
+def test_batches_recorded_while_others_are_replaced(spark, monkeypatch):
+    """A writer that is late by two replacements still gets its batch in, once."""
+    path = _dir(spark, "race")
+    rows = master_df(spark, [(H0, "a", "page_view", "V1")])
+    archive.append_batch(spark, rows, path, "b0")
+    write = files.write_new_text
+
+    def late(spark, where, text):
+        monkeypatch.setattr(files, "write_new_text", write)
+        for number in range(2):
+            archive.compact(spark, path)
+            archive.append_batch(spark, rows, path, f"other-{number}")
+        archive.compact(spark, path)
+        write(spark, where, text)
 
-    def die_midway(spark, staging, path, schema):
-        files.remove_own(spark, f"{path}/bucket_day={H0 - H0 % (24 * HOUR)}")
-        raise RuntimeError("stopped")
+    monkeypatch.setattr(files, "write_new_text", late)
+    archive.append_batch(spark, rows, path, "late")
+    assert archive.read_archive(spark, path).count() == 4
+    archive.compact(spark, path)
+    archive.append_batch(spark, rows, path, "last")
+    assert archive.read_archive(spark, path).count() == 5
+
+
+@pytest.mark.parametrize("step", ["record", "replace"])
+def test_interrupted_upsert_loses_no_row(spark, monkeypatch, step):
+    """It stops before its rows count, or while folders are folded."""
+    path, expected = _dir(spark, "upsert"), {"z": 0}
+    views.write_view(spark, spark.createDataFrame([("z", H0, 0, 0, 0)], ACTIONS_VIEW), path, ACTIONS_VIEW)
+    for number in range(views.FOLDERS_OF_A_SIZE + 2):
+        update = spark.createDataFrame([(site, H0, number, 0, 0) for site in ("a", f"s{number}")], ACTIONS_VIEW)
+        with monkeypatch.context() as patch:
+            patch.setattr(folder_log, step, die)
+            try:
+                views.upsert_view(spark, update, path, ACTIONS_VIEW)
+            except RuntimeError:
+                if step == "record":
+                    assert {row[0]: row[2] for row in view_rows(spark, path)} == expected
+        if step == "record":
+            views.upsert_view(spark, update, path, ACTIONS_VIEW)
+        expected |= {"a": number, f"s{number}": number}
+        assert {row[0]: row[2] for row in view_rows(spark, path)} == expected
+
+
+def test_upserts_read_nothing_and_fold_now_and_then(spark):
+    """However far apart its rows are, an upsert writes them alone; readers meet few folders."""
+    path = _dir(spark, "folds")
+    for number in range(20):
+        update = [("a", H0 + number * 10_000 * HOUR, number, 0, 0), ("b", H0, number, 0, 0)]
+        views.upsert_view(spark, spark.createDataFrame(update, ACTIONS_VIEW), path, ACTIONS_VIEW)
+        assert len(folder_log.live_folders(spark, path)) <= 2 * views.FOLDERS_OF_A_SIZE
+    assert view_rows(spark, path) == [*(("a", H0 + n * 10_000 * HOUR, n, 0, 0) for n in range(20)), ("b", H0, 19, 0, 0)]
+    plan = views.read_view(spark, path, ACTIONS_VIEW).where(F.col("timestamp_bucket") >= H0 + HOUR)
+    assert f"GreaterThanOrEqual(timestamp_bucket,{H0 + HOUR})" in plan._jdf.queryExecution().executedPlan().toString()
+
+
+def test_late_events_are_corrected_by_the_next_run(spark):
+    root = _dir(spark, "late")
+    path = f"{root}/master"
+
+    def run(now):
+        batches = batch_layer.refresh_from_archive(spark, path, root, now_ms=now)
+        rows = batch_layer.read_corrected_views(spark, root).collect()
+        return batches, {(r.site, (r.timestamp_bucket - H0) // HOUR): (r.view_count, r.unique_visitors, r.changed_ms) for r in rows}
+
+    assert run(H0) == (0, {})
+    archive.append_batch(spark, master_df(spark, [(H0, "a", "page_view", "V1"), (H0 + HOUR, "a", "page_view", "V1"),
+                                                  (H0, "b", "page_view", "V1")]), path, "b0")
+    assert run(H0 + 2 * HOUR) == (1, {("a", 0): (1, 1, None), ("a", 1): (1, 1, None), ("b", 0): (1, 1, None)})
+    assert views.read_horizon(spark, batch_layer.horizon_path(root)) == H0 + 2 * HOUR
+    assert run(H0 + 9 * HOUR)[0] == 0, "nothing new"
+    assert views.read_horizon(spark, batch_layer.horizon_path(root)) == H0 + 2 * HOUR, "the archive lags behind"
+    late = master_df(spark, [(H0 + MINUTE, "a", "page_view", "V2"), (H0 - 90_000 * HOUR, "old", "share", ""), (2**62, "a", "comment", "V")])
+    archive.append_batch(spark, late, path, "b1")
+    batches, found = run(H0 + 3 * HOUR)
+    assert batches == 1 and found[("a", 0)] == (2, 2, H0 + 3 * HOUR) and found[("old", -90_000)] == (0, 1, H0 + 3 * HOUR)
+    assert found[("b", 0)] == (1, 1, None) and found[("a", 1)] == (1, 1, None) and len(found) == 5
+    archive.compact(spark, path)
+    assert run(H0 + 4 * HOUR) == (0, found), "compaction brings no new rows"
+    archive.append_batch(spark, master_df(spark, [(H0, "b", "page_view", "V1")]), path, "b2")
+    archive.compact(spark, path)
+    assert run(H0 + 5 * HOUR)[1] == found | {("b", 0): (2, 1, H0 + 5 * HOUR)}
 
+
+def test_a_failed_run_is_made_up_for(spark, monkeypatch):
+    root = _dir(spark, "failed")
+    archive.append_batch(spark, master_df(spark, [(H0, "a", "page_view", "V1")]), f"{root}/master", "b0")
+    batch_layer.refresh_from_archive(spark, f"{root}/master", root, now_ms=H0 + HOUR)
+    archive.append_batch(spark, master_df(spark, [(H0, "a", "page_view", "V2")]), f"{root}/master", "b1")
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(views, "_swap_in", die_midway)
-        views.upsert_view(spark, spark.createDataFrame([("a", H0, 5, 0, 0)], ACTIONS_VIEW), path, ACTIONS_VIEW)
-    assert view_rows(spark, path) == []
-    views.upsert_view(spark, spark.createDataFrame([("c", H0, 7, 0, 0)], ACTIONS_VIEW), path, ACTIONS_VIEW)
-    assert view_rows(spark, path) == [("a", H0, 5, 0, 0), ("b", H0, 2, 0, 0), ("c", H0, 7, 0, 0)]
+        patch.setattr(batch_layer, "_record_horizon", die)
+        batch_layer.refresh_from_archive(spark, f"{root}/master", root, now_ms=H0 + 2 * HOUR)
+    assert batch_layer.refresh_from_archive(spark, f"{root}/master", root, now_ms=H0 + 3 * HOUR) == 1
+    assert [tuple(row)[4:] for row in batch_layer.read_corrected_views(spark, root).collect()] == [(2, 2, H0 + 3 * HOUR)]
+
+
+def test_correction_reads_changed_hours_only(spark):
+    path = _dir(spark, "pruned")
+    archive.append_batch(spark, master_df(spark, [(H0 + n * HOUR, "a", "page_view", "V1") for n in range(30)]), path, "b0")
+    keys = spark.createDataFrame([("a", H0 + 3 * HOUR), ("a", H0 + 20 * HOUR)], "site string, timestamp_bucket bigint")
+    found = batch_layer.with_keys(archive.read_archive(spark, path), keys)
+    assert found.count() == 2
+    assert "dynamicpruning" in found._jdf.queryExecution().executedPlan().toString()
 
 
 def test_horizon_leaves_open_bucket_to_speed_layer(spark):
@@ -160,13 +269,14 @@ def test_horizon_leaves_open_bucket_to_speed_layer(spark):
         return [r["view_count"] for r in site_actions_disjoint(batch, speed, 0, now, horizon).collect()]
 
     assert answer(H0 + 55 * MINUTE) == [2]
-    # two hours later the closed bucket is recomputed, though it isn't recent any more
+    # two hours later the closed bucket is recomputed, though it isn't recent any more;
+    # the hours since, of which the archive holds nothing yet, stay with the speed layer
     batch_layer.refresh_batch_views(spark, master_df(spark, [early, late]), root, now_ms=H0 + 3 * HOUR)
-    assert views.read_horizon(spark, batch_layer.horizon_path(root)) == H0 + 3 * HOUR
+    assert views.read_horizon(spark, batch_layer.horizon_path(root)) == H0 + HOUR
     assert answer(H0 + 3 * HOUR) == [2]
     batch_layer.refresh_batch_views(spark, master_df(spark, [early, late]), root, since_ms=H0 + 9 * HOUR,
                                     now_ms=H0 + 9 * HOUR)
-    assert views.read_horizon(spark, batch_layer.horizon_path(root)) == H0 + 3 * HOUR, "hours between weren't computed"
+    assert views.read_horizon(spark, batch_layer.horizon_path(root)) == H0 + HOUR, "hours between weren't computed"
 
 
 def test_ordered_export_is_stored_in_serving_order(spark):
