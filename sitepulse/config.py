@@ -41,6 +41,8 @@ class Settings:
     id_shards: int = 256
     # Files of a topic drop folder consumed per micro-batch.
     max_files_per_trigger: int = 64
+    # Records of a Kafka topic consumed per micro-batch, over all its partitions.
+    max_records_per_trigger: int = 50_000_000
     # Partitions of streaming aggregation state. Fixed by a query's first
     # checkpoint, so chosen for the expected state size up front; None keeps
     # the session's spark.sql.shuffle.partitions.

@@ -2,16 +2,13 @@
 
 An upsert only writes the rows it was given, with a version above all earlier ones. It
 reads and rewrites nothing, however many days its rows touch. Readers take the newest
-version of each key. Now and then an upsert folds folders of about the same size into one
-larger folder, newest versions only, so readers meet few folders and each row is
-rewritten a few times in all. A write counts once it is complete (see ``folder_log``):
-interrupted ones lose nothing. This assumes a single writer per view.
+version of each key. Now and then an upsert folds small writes into larger ones, newest
+versions only. A write counts once it is complete (see ``folder_log``): interrupted ones
+lose nothing. This assumes a single writer per view.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -20,7 +17,6 @@ from sitepulse.schemas import VIEW_KEY
 from sitepulse.sources import files, folder_log
 
 VERSION = "row_version"
-FOLDERS_OF_A_SIZE = 8  # are folded into one of the next size
 
 
 def create_view_table(spark: SparkSession, path: str, schema: StructType) -> None:
@@ -29,15 +25,6 @@ def create_view_table(spark: SparkSession, path: str, schema: StructType) -> Non
         write_view(spark, spark.createDataFrame([], schema), path, schema)
 
 
-def _name(version: int, size: int) -> str:
-    return f"rows-{version:012d}-{size}-{uuid.uuid4().hex}"
-
-
-def _version_and_size(name: str) -> tuple[int, int]:
-    _, version, size, _ = name.split("-")
-    return int(version), int(size)
-
-
 def _read(spark: SparkSession, path: str, schema: StructType, key: tuple[str, ...], folders: list[str],
           with_version: bool = False) -> DataFrame:
     """The newest version of each key in some folders; one folder holds each key once."""
@@ -63,35 +50,28 @@ def upsert_view(spark: SparkSession, rows: DataFrame, path: str, schema: StructT
 
     New rows replace old ones whole; counts are never added.
     """
-    live = folder_log.live_folders(spark, path)
-    name = _name(1 + max((_version_and_size(old)[0] for old in live), default=0), 0)
+    name = folder_log.next_name(folder_log.live_folders(spark, path))
     _write(rows, path, name, schema)
     folder_log.record(spark, path, name)
-    _fold(spark, path, schema, key, [*live, name])
+
+    def merge(old: list[str], new: str) -> None:
+        # In order of time, so that a filter on the bucket skips most of a file.
+        (_read(spark, path, schema, key, old, with_version=True).repartitionByRange("timestamp_bucket", "site")
+         .sortWithinPartitions("timestamp_bucket", "site").write.parquet(f"{path.rstrip('/')}/{new}"))
+
+    folder_log.fold(spark, path, merge)
 
 
 def _write(rows: DataFrame, path: str, name: str, schema: StructType) -> None:
     """Rebalanced first, so that a few rows from many tasks don't make many files."""
-    version = F.lit(_version_and_size(name)[0]).cast("bigint")
+    version = F.lit(folder_log.version_and_size(name)[0]).cast("bigint")
     rows.select(*schema.names, version.alias(VERSION)).hint("rebalance").write.parquet(f"{path.rstrip('/')}/{name}")
 
 
-def _fold(spark: SparkSession, path: str, schema: StructType, key: tuple[str, ...], live: list[str]) -> None:
-    """Fold the folders of each size that has many of them, smallest size first."""
-    size = 0
-    while len(old := [name for name in live if _version_and_size(name)[1] == size]) >= FOLDERS_OF_A_SIZE:
-        new = _name(max(_version_and_size(name)[0] for name in old), size + 1)
-        # In order of time, so that a filter on the bucket skips most of a file.
-        (_read(spark, path, schema, key, old, with_version=True).repartitionByRange("timestamp_bucket", "site")
-         .sortWithinPartitions("timestamp_bucket", "site").write.parquet(f"{path.rstrip('/')}/{new}"))
-        folder_log.replace(spark, path, new, old)
-        live, size = [*(name for name in live if name not in old), new], size + 1
-
-
 def write_view(spark: SparkSession, rows: DataFrame, path: str, schema: StructType) -> None:
     """Replace a whole view with ``rows``, which may be read from it."""
     live = folder_log.live_folders(spark, path)
-    name = _name(1 + max((_version_and_size(old)[0] for old in live), default=0), 0)
+    name = folder_log.next_name(live)
     _write(rows, path, name, schema)
     folder_log.replace(spark, path, name, live)
 

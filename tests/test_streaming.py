@@ -18,7 +18,7 @@ from sitepulse.sources import star as star_io
 from sitepulse.streaming import speed_layer
 from sitepulse.streaming.file_drop import run_file_drop_counts
 from sitepulse.streaming.star_stream import load_available, start_star_loader
-from sitepulse.sources.topic import read_topic_stream
+from sitepulse.sources.topic import read_topic_stream, subscription
 from tests.helpers import H0, HOUR, MINUTE, topic_df, wire
 
 
@@ -199,3 +199,10 @@ def test_star_stream_loads_each_line_once(spark):
     speed_layer.await_done(query)
     facts = star_io.read_facts(spark, f"{run}/star")
     assert facts.count() == 3 and facts.select("id").distinct().count() == 3
+
+
+def test_kafka_batches_are_bounded():
+    """The options only; reading from a broker isn't tested here."""
+    options = subscription({"subscribe": "site-actions"})
+    assert options == {"startingOffsets": "latest", "maxOffsetsPerTrigger": "50000000", "subscribe": "site-actions"}
+    assert subscription({"maxOffsetsPerTrigger": "5"})["maxOffsetsPerTrigger"] == "5"

@@ -180,7 +180,7 @@ def test_interrupted_upsert_loses_no_row(spark, monkeypatch, step):
     """It stops before its rows count, or while folders are folded."""
     path, expected = _dir(spark, "upsert"), {"z": 0}
     views.write_view(spark, spark.createDataFrame([("z", H0, 0, 0, 0)], ACTIONS_VIEW), path, ACTIONS_VIEW)
-    for number in range(views.FOLDERS_OF_A_SIZE + 2):
+    for number in range(folder_log.FOLDERS_OF_A_SIZE + 2):
         update = spark.createDataFrame([(site, H0, number, 0, 0) for site in ("a", f"s{number}")], ACTIONS_VIEW)
         with monkeypatch.context() as patch:
             patch.setattr(folder_log, step, die)
@@ -201,7 +201,7 @@ def test_upserts_read_nothing_and_fold_now_and_then(spark):
     for number in range(20):
         update = [("a", H0 + number * 10_000 * HOUR, number, 0, 0), ("b", H0, number, 0, 0)]
         views.upsert_view(spark, spark.createDataFrame(update, ACTIONS_VIEW), path, ACTIONS_VIEW)
-        assert len(folder_log.live_folders(spark, path)) <= 2 * views.FOLDERS_OF_A_SIZE
+        assert len(folder_log.live_folders(spark, path)) <= 2 * folder_log.FOLDERS_OF_A_SIZE
     assert view_rows(spark, path) == [*(("a", H0 + n * 10_000 * HOUR, n, 0, 0) for n in range(20)), ("b", H0, 19, 0, 0)]
     plan = views.read_view(spark, path, ACTIONS_VIEW).where(F.col("timestamp_bucket") >= H0 + HOUR)
     assert f"GreaterThanOrEqual(timestamp_bucket,{H0 + HOUR})" in plan._jdf.queryExecution().executedPlan().toString()
