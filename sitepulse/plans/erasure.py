@@ -13,27 +13,48 @@ from sitepulse.schemas import ACTIONS_VIEW, VISITORS_VIEW
 from sitepulse.session import new_run_dir
 from sitepulse.sources import archive as archive_io
 from sitepulse.sources import star as star_io
-from sitepulse.sources import tables, views
+from sitepulse.sources import folder_log, tables, views
+from sitepulse.streaming import speed_layer
 
 PROBE_BOTS = tuple(f"probe-bot-{number}" for number in range(8))
 
 
-def erase(spark: SparkSession, names: list[str], *, archive: str, views_root: str, star_root: str) -> None:
-    """Remove visitors, by exact name, from the archive, the batch views and the star.
+def erase(spark: SparkSession, names: list[str], *, archive: str, views_root: str, star_root: str,
+          speed_root: str | None = None) -> list[str]:
+    """Remove visitors, by exact name, from the archive, the batch and speed views and the star.
 
     The archive is rewritten first and the views are computed from it, so a site and
     bucket without other visitors loses its row. Every step can be repeated after an
-    interruption, and erasing again changes nothing. The archive's replaced folders
-    still hold the old rows until the storage's retention drops them.
+    interruption, and erasing again changes nothing.
+
+    A running stream still has the visitors in its state. It writes its own totals again for
+    an hour that gets more events, until the batch run after that hour takes over.
+
+    Returns the folders that are no longer read but hold the old rows, for the storage's
+    retention to drop.
     """
     archive_io.compact(spark, archive, keep=~F.col("visitor").isin(names))
-    fresh = batch_views(archive_io.read_archive(spark, archive)).persist()
+    remaining = archive_io.read_archive(spark, archive)
+    replaced = [archive, batch_layer.actions_view_path(views_root), batch_layer.visitors_view_path(views_root)]
+    _rewrite(spark, batch_views(remaining), *replaced[1:])
+    if speed_root is not None:
+        speed = speed_layer.speed_paths(speed_root)
+        horizon = views.read_horizon(spark, batch_layer.horizon_path(views_root))
+        recent = remaining if horizon is None else remaining.where(F.col("timestamp_bucket") >= horizon)
+        _rewrite(spark, speed_layer.running_speed_views(recent), speed["actions"], speed["visitors"])
+        replaced += [speed["actions"], speed["visitors"]]
+    star_io.remove_visitors(spark, star_root, names)
+    replaced.append(star_io.dim_path(star_root, "visitor"))
+    return [f"{path}/{name}" for path in replaced for name in folder_log.replaced_folders(spark, path)]
+
+
+def _rewrite(spark: SparkSession, rows: DataFrame, actions: str, visitors: str) -> None:
+    fresh = rows.persist()
     try:
-        views.write_view(spark, fresh, batch_layer.actions_view_path(views_root), ACTIONS_VIEW)
-        views.write_view(spark, fresh, batch_layer.visitors_view_path(views_root), VISITORS_VIEW)
+        views.write_view(spark, fresh, actions, ACTIONS_VIEW)
+        views.write_view(spark, fresh, visitors, VISITORS_VIEW)
     finally:
         fresh.unpersist()
-    star_io.remove_visitors(spark, star_root, names)
 
 
 def erase_visitors(spark: SparkSession, tables_dir: str, names: tuple[str, ...] = PROBE_BOTS) -> DataFrame:

@@ -34,9 +34,14 @@ from sitepulse.functions.timeutil import epoch_ms
 from sitepulse.operators.asof import step_sum_at
 from sitepulse.operators.star import facts_with_site_and_action, site_visitors
 from sitepulse.operators.requests import QUESTION_PARAMETER
-from sitepulse.plans.dispatch import LambdaSources, StarSources, sources_from_tables
-from sitepulse.session import shared_root
+from sitepulse.plans.batch_layer import refresh_batch_views
+from sitepulse.plans.dispatch import LambdaSources, StarSources, sources_from_stores
+from sitepulse.plans.lambda_serving import LAMBDA_HORIZON_MS
+from sitepulse.plans.star_load import seed_star
+from sitepulse.session import new_run_dir, shared_root, table_path
+from sitepulse.sources import star as star_io
 from sitepulse.sources import tables
+from sitepulse.streaming.speed_layer import run_speed_views
 
 REQUEST_COLUMNS = ("logged_at", "server", "uri", "backend", "question", "site_name", "param")
 ANSWER_COLUMNS = ("fav_count", "comm_count", "view_count", "unique_visitors")
@@ -164,13 +169,14 @@ def replay_requests(log: DataFrame, lam: LambdaSources, star: StarSources, bucke
 
 
 def replay_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answer every logged API request in bulk, as of each request's time,
-    against views derived from the archive and the topic and the given star.
-
-    The views are computed once and checkpointed, since every question reads
-    them again."""
-    shared_root(spark)
-    lam, star = sources_from_tables(spark, tables_dir)
-    lam = LambdaSources(lam.batch_actions.checkpoint(), lam.batch_visitors.checkpoint(),
-                        lam.speed_actions.checkpoint(), lam.speed_visitors.checkpoint(), lam.horizon_ms)
-    return replay_requests(tables.request_log(spark, tables_dir), lam, star)
+    """Answer every logged API request in bulk, as of each request's time, from
+    what the jobs stored: the batch views and their horizon, the speed views,
+    and the star schema."""
+    root = new_run_dir(spark, "replay")
+    refresh_batch_views(spark, tables.master_events(spark, tables_dir), f"{root}/batch", since_ms=-(1 << 63),
+                        now_ms=LAMBDA_HORIZON_MS)
+    run_speed_views(spark, table_path(tables_dir, "topic_records"), f"{root}/speed")
+    seed_star(spark, tables_dir, f"{root}/star")
+    star_io.write_facts(spark, f"{root}/star", tables.action_fact(spark, tables_dir), "given")
+    return replay_requests(tables.request_log(spark, tables_dir),
+                           *sources_from_stores(spark, f"{root}/batch", f"{root}/speed", f"{root}/star"))

@@ -21,14 +21,17 @@ def visits(events: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
     number for a visitor is bounded by the time that the archive spans, however many
     events a bot sends.
     """
-    slot = F.col("timestamp_ms") - F.pmod(F.col("timestamp_ms"), F.lit(gap_ms))
+    # The slot's number, rounded down; its start could lie before the first BIGINT.
+    slot = F.expr(f"timestamp_ms div {int(gap_ms)}") - (F.col("timestamp_ms") % gap_ms < 0).cast("int")
     parts = events.groupBy("visitor", slot.alias("slot"), "site").agg(
         F.min(F.struct("timestamp_ms", "site", "referrer")).alias("entry"),
         F.max("timestamp_ms").alias("last"), F.count(F.lit(1)).alias("events"), *action_counts())
     slots = parts.groupBy("visitor", "slot").agg(F.min("entry.timestamp_ms").alias("first"), F.max("last").alias("last"))
     in_time = Window.partitionBy("visitor").orderBy("slot")
     before = F.lag("last").over(in_time)
-    starts = (slots.withColumn("new", F.when(before.isNull() | (F.col("first") - before > gap_ms), F.col("first")))
+    # A gap too large for a BIGINT ends a visit too.
+    goes_on = F.coalesce(F.try_subtract(F.col("first"), before) <= gap_ms, F.lit(False))
+    starts = (slots.withColumn("new", F.when(~goes_on, F.col("first")))
               .select("visitor", "slot", F.last("new", ignorenulls=True).over(in_time).alias("session_start")))
     return (parts.join(starts, ["visitor", "slot"]).groupBy("visitor", "session_start")
             .agg(F.max("last").alias("session_end"), F.sum("events").alias("events"),
@@ -43,7 +46,7 @@ def retention(events: DataFrame) -> DataFrame:
     days = events.select("site", "visitor", day_start(F.col("timestamp_ms")).alias("day")).distinct()
     first = days.groupBy("site", "visitor").agg(F.min("day").alias("cohort_day"))
     seen = (days.join(first, ["site", "visitor"])
-            .groupBy("site", "cohort_day", ((F.col("day") - F.col("cohort_day")) / DAY_MS).cast("bigint").alias("days_later"))
+            .groupBy("site", "cohort_day", F.expr(f"day div {DAY_MS} - cohort_day div {DAY_MS}").alias("days_later"))
             .agg(F.count(F.lit(1)).alias("visitors")))
     size = F.max(F.when(F.col("days_later") == 0, F.col("visitors"))).over(Window.partitionBy("site", "cohort_day"))
     return seen.withColumn("retention", F.col("visitors") / size)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from sitepulse.operators import star as star_ops
 from sitepulse.operators.aggregates import actions_by_bucket, unique_visitors_by_bucket, visitor_estimates
 from sitepulse.plans import lambda_serving
-from sitepulse.plans.dispatch import LambdaSources, StarSources
-from sitepulse.plans.replay import replay_requests
+from sitepulse.plans.dispatch import LambdaSources, StarSources, sources_from_tables
+from sitepulse.plans.replay import replay_request_log, replay_requests
 from sitepulse.schemas import REQUEST_LOG
-from tests.helpers import H0, HOUR, MINUTE, master_df, star_dfs
+from sitepulse.sources import tables
+from tests.helpers import H0, HOUR, MINUTE, bag, master_df, star_dfs
 from tests.test_golden import EVENTS
 
 H2 = H0 + 2 * HOUR
@@ -91,3 +92,9 @@ def test_replay_matches_answering_each_request(spark, backends):
         param = int(params.get("bucketsNumber" if parts[2] == "siteActions" else "bucketIndex", 0))
         want = one_by_one(parts[1], parts[2], params.get("siteName"), param, ms, lam, star)
         assert got[(uri, ms)] == want, uri
+
+
+def test_stored_views_answer_as_derived_ones(spark, sf0001):
+    derived = replay_requests(tables.request_log(spark, sf0001), *sources_from_tables(spark, sf0001))
+    found = replay_request_log(spark, sf0001)
+    assert found.count() > 10 and bag(found.collect()) == bag(derived.collect())

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from sitepulse.operators.aggregates import actions_by_bucket
 from sitepulse.operators.serving import site_actions_disjoint
-from sitepulse.plans import batch_layer
+from sitepulse.plans import batch_layer, erasure
 from sitepulse.schemas import ACTIONS_VIEW, VISITORS_VIEW
 from sitepulse.session import new_run_dir
-from sitepulse.sources import archive, files, folder_log, views
+from sitepulse.sources import archive, files, folder_log, star, views
+from sitepulse.streaming import speed_layer
 from tests.helpers import H0, HOUR, MINUTE, master_df
 
 
@@ -285,3 +286,20 @@ def test_ordered_export_is_stored_in_serving_order(spark):
     batch_layer.write_ordered_view(spark, actions_by_bucket(master_df(spark, events)), path)
     stored = [(r[0], r[1]) for r in batch_layer.read_in_file_order(spark, path, ACTIONS_VIEW).collect()]
     assert stored == sorted(stored, key=lambda k: (k[0], -k[1]))
+
+
+def test_erased_visitors_leave_every_view(spark):
+    root = _dir(spark, "erase")
+    events = [(H0, "a", "page_view", "V1"), (H0, "a", "page_view", "V2"), (H0 + HOUR, "a", "comment", "V2"), (H0 + HOUR, "b", "comment", "V1")]
+    archive.append_batch(spark, master_df(spark, events), f"{root}/master", "b0")
+    batch_layer.refresh_from_archive(spark, f"{root}/master", root, now_ms=H0 + HOUR + MINUTE)
+    speed = speed_layer.speed_paths(root)
+    views.write_view(spark, actions_by_bucket(master_df(spark, events)), speed["actions"], ACTIONS_VIEW)
+    star.create_star_tables(spark, f"{root}/star")
+    places = dict(archive=f"{root}/master", views_root=root, star_root=f"{root}/star", speed_root=root)
+    dropped = erasure.erase(spark, ["V1"], **places)
+    assert f"{root}/master/batch=b0" in dropped
+    for _ in range(2):
+        assert view_rows(spark, batch_layer.actions_view_path(root)) == [("a", H0, 0, 0, 1), ("a", H0 + HOUR, 0, 1, 0)]
+        assert view_rows(spark, speed["actions"]) == [("a", H0 + HOUR, 0, 1, 0)]
+        erasure.erase(spark, ["V1"], **places)
