@@ -5,14 +5,17 @@ are found by their form, names also by the words around them. Each is replaced b
 secret key and on the entity:
 
 * the same person or number gets the same surrogate in every document, in any case
-  of letters, so references still fit together;
+  of letters and any grouping of digits, so references still fit together;
 * different entities of one form get different surrogates. Characters are exchanged
   within their own group (digits, vowels and consonants of a script) by a rule that
   can be undone with the key, so two entities can't meet. First names are exchanged
   within the names of their gender and script, and no other name gets one of them.
   All found entities are checked, and any that meet all the same get new surrogates;
 * later mentions of a person by one name get that name's surrogate;
-* length, punctuation and capital letters are kept, and valid card numbers stay valid.
+* length, punctuation and capital letters are kept, and valid card and account numbers stay valid.
+
+Scripts without capital letters don't show where a name is. There a title or a phrase such
+as "my name is" has to stand beside it.
 
 No table of entities is needed to replace them, so documents are handled independently.
 """
@@ -65,6 +68,10 @@ FIRST_NAMES = {
         Галина Марина Валентина Нина Ксения Полина Алина Вера Лариса Тамара Софья Надежда Любовь""".split(),
     ("cyrillic", "m"): """Иван Сергей Алексей Дмитрий Андрей Михаил Николай Павел Юрий Олег Александр Владимир Евгений
         Виктор Игорь Максим Роман Денис Антон Артём Кирилл Борис Константин Пётр Григорий Фёдор Василий Илья""".split(),
+    ("arabic", "f"): "فاطمة عائشة مريم زينب خديجة سارة ليلى نور هدى أمينة سلمى ريم دينا رانيا".split(),
+    ("arabic", "m"): "محمد أحمد علي حسن حسين عمر خالد يوسف إبراهيم محمود مصطفى سعيد كريم طارق سامي".split(),
+    # Chinese names begin with the family's.
+    ("han", "family"): list("""王李张刘陈杨黄赵周吴徐孙马胡朱郭何罗高林郑梁谢宋唐许邓冯韩曹曾彭萧蔡潘田董袁于余叶蒋杜苏魏程吕丁沈任姚卢傅钟姜崔谭廖范汪陆金石戴贾韦夏邱方侯邹熊孟秦白江阎薛尹段雷黎史龙陶贺顾毛郝龚邵万钱严武""".strip()),
 }
 TITLES = "Mrs Mr Ms Miss Dr Prof Herrn Herr Frau Señora Señor Sra Sr Madame Monsieur Mme г-жа г-н".split()
 #: Words before and after a name of any kind.
@@ -75,8 +82,27 @@ AFTER = re.compile(r"""(?:,[ ]\d\d(?=,)|,?[ ](?:said|says|wrote|writes|told|aske
     worked|died|married|dijo|escribió|nació|vive|trabaja|a[ ]dit|a[ ]écrit|est[ ]née?|habite|travaille|sagte|sagt|schrieb|wohnt|
     arbeitet|wurde[ ]geboren|сказала?|написала?|родил(?:ся|ась)|живёт))\b""", re.VERBOSE)
 
+#: Words before and after Chinese names, before Arabic ones, and what continues an Arabic name.
+HAN_BEFORE, HAN_AFTER = "我叫 名叫 叫做 姓名： 姓名: 署名".split(), "先生|女士|小姐|太太|教授|博士|医生|老师|同学|经理"
+ARABIC_BEFORE = "السيدة|السيد|الدكتورة|الدكتور|الأستاذة|الأستاذ|الشيخ|اسمي|اسمه|اسمها|يدعى|تدعى"
+ARABIC_LINKS = "بن|بنت|ابن|أبو|عبد"
+#: Words that make a place or an institution of a name, before and after it.
+PLACE_BEFORE = frozenset("San Santa Saint St Fort Port Lake Mount Cape New Los Las Rio Villa".split())
+THING_AFTER = frozenset("""Island Islands Street Road Avenue Square River Lake Bay Beach County City Park Bridge Airport Station Valley
+    Mountain Hospital School College University Church Museum Library Foundation Institute Prize Award Act Inc Ltd Company Group""".split())
+#: Months that are names too, and what tells that the month is meant.
+MONTHS = frozenset("April May June August Mai Juni Juli Abril Mayo Junio Julio Avril Juin Augustus".split())
+DATE_BEFORE = re.compile(r"(?i)(?:\d(?:st|nd|rd|th|\.)?|\b(?:in|on|of|since|until|till|by|from|to|last|next|this|early|late|mid|during|before|"
+                         r"after|im|ab|bis|seit|en|de|desde|hasta|depuis|fin|début))[ -]$")
+DATE_AFTER = re.compile(r",?[ ]\d")
+#: Dialling codes of one and two digits; all others have three.
+COUNTRY_CODE = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3}")
+
+# Characters common in Chinese given names; others are exchanged among themselves.
+HAN_GIVEN = "伟芳娜秀英敏静丽强磊军洋勇艳杰娟涛明超兰霞平刚桂玉华红建国文小志海晓春梅宇浩雪婷佳思雨欣子怡博俊"
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûäöüëï", "аеиоуыэюя",
-             "бвгджзклмнпрстфхцчшщ")
+             "бвгджзклмнпрстфхцчшщ", "بتثجحخدذرزسشصضطظعغفقكلمنهي", "اوأإآىة", HAN_GIVEN,
+             "".join(letter for letter in map(chr, range(0x4E00, 0x9FA6)) if letter not in HAN_GIVEN))
 GROUPS = {letter: (group, at) for group in ALPHABETS for at, letter in enumerate(group)}
 
 SURNAME = r"(?:[^\W\d_a-zа-яß-ÿ][^\W\d_]+(?:[-'’][^\W\d_]+)*)"
@@ -91,6 +117,9 @@ ENTITIES = re.compile(rf"""
     |(?<![\w.,+])(?P<phone>\+\d{{1,3}}[ .-]?(?:\(\d{{1,5}}\)[ .-]?)?\d{{2,5}}(?:[ .-]?\d{{2,5}}){{1,4}}
         |\(\d{{3}}\)[ ]?\d{{3}}-\d{{4}}|\d{{3}}-\d{{3}}-\d{{4}})(?![\w-])
     |\b(?:(?:{"|".join(TITLES)})\b\.?|{"|".join(map(re.escape, BEFORE))})[ ](?P<titled>{NOT_TITLED}{SURNAME}(?:[ ]{SURNAME}){{0,2}})
+    |(?:{"|".join(f"(?<={words})" for words in HAN_BEFORE)})(?P<han>[{"".join(FIRST_NAMES["han", "family"])}][\u4e00-\u9fff]{{1,2}})(?![\u4e00-\u9fff])
+    |(?P<family>[{"".join(FIRST_NAMES["han", "family"])}][\u4e00-\u9fff]{{0,2}}?)(?={HAN_AFTER})
+    |\b(?:{ARABIC_BEFORE})[ ](?P<arabic>[\u0621-\u064a]+(?:[ ](?:{ARABIC_LINKS})[ ][\u0621-\u064a]+|[ ]ال[\u0621-\u064a]+)*)
     |\b(?P<named>{NOT_TITLED}{SURNAME}(?:[ ]{NOT_TITLED}{SURNAME}){{1,3}})\b""", re.VERBOSE)
 LISTED = frozenset(name for names in FIRST_NAMES.values() for name in names)
 
@@ -98,7 +127,11 @@ LISTED = frozenset(name for names in FIRST_NAMES.values() for name in names)
 def person_in(words: str, after: str) -> str:
     """The name at the end of some capitalized words: from a first name on, or all of them if ``after`` tells of a person."""
     parts = words.split(" ")
+    if parts[-1] in THING_AFTER:
+        return ""
     start = next((at for at, part in enumerate(parts[:-1]) if part.capitalize() in LISTED), None)
+    if start and parts[start - 1] in PLACE_BEFORE:
+        return ""
     return " ".join(parts[start:]) if start is not None else words if AFTER.match(after) else ""
 
 
@@ -107,6 +140,21 @@ def luhn(digits: str) -> int:
     return sum(sum(divmod(int(d) * 2, 10)) if at % 2 else int(d) for at, d in enumerate(reversed(digits))) % 10
 
 
+def account_check(country: str, account: str) -> int:
+    """The check digits that an account number of a country should have."""
+    return 98 - int("".join(str(int(letter, 36)) for letter in f"{account}{country}00")) % 97
+
+
+def plain(kind: str, entity: str) -> str:
+    """An entity without what may differ between its mentions: the case of letters and the grouping of digits."""
+    return re.sub(r"[\W_]", "", entity).lower() if kind in ("iban", "card", "phone", "ssn") else entity.lower()
+
+
+def is_month(text: str, start: int, end: int) -> bool:
+    """Whether a word that is also a name is used as a month there."""
+    return text[start:end] in MONTHS and bool(DATE_BEFORE.search(text, max(0, start - 12), start) or DATE_AFTER.match(text, end))
+
+
 class Surrogates:
     """Makes surrogates with a secret key."""
 
@@ -123,7 +171,7 @@ class Surrogates:
 
     def mark(self, kind: str, entity: str) -> str:
         """Stands for an entity where its clear text must not be kept."""
-        return hmac.new(self.key, f"mark {kind} {entity.lower()}".encode(), hashlib.sha256).hexdigest()
+        return hmac.new(self.key, f"mark {kind} {plain(kind, entity)}".encode(), hashlib.sha256).hexdigest()
 
     def free(self, kind: str, entity: str) -> str:
         new = self.make(kind, entity)
@@ -166,16 +214,30 @@ class Surrogates:
             last = next(d for d in "0123456789" if luhn(body + d) == luhn(digits))
             return self.filled(entity, body + last)
         if kind == "phone" and entity.startswith("+"):
-            country = re.match(r"\+\d{1,3}(?=\D)|\+\d", entity)[0]
-            rest = entity[len(country):]
-            return country + self.filled(rest, self.exchanged(re.sub(r"\D", "", rest), kind))
+            digits = re.sub(r"\D", "", entity)
+            country = COUNTRY_CODE.match(digits)[0]
+            return self.filled(entity, country + self.exchanged(digits[len(country):], kind))
         if kind == "iban":
-            return entity[:2] + self.exchanged(entity[2:], kind)
-        if kind in ("titled", "named"):
+            country, check, account = entity[:2], entity[2:4], re.sub(r"\s", "", entity[4:])
+            new = self.exchanged(account, kind)
+            # the check digits keep their distance from the right ones
+            apart = int(check) - account_check(country, account)
+            return self.filled(entity, f"{country}{(account_check(country, new) - 2 + apart) % 97 + 2:02d}{new}")
+        if kind in ("titled", "named", "arabic"):
             return " ".join(map(self.name, entity.split(" ")))
+        if kind in ("han", "family"):
+            return self.names[entity[0]] + self.exchanged(entity[1:], "name")
         return self.filled(entity, self.exchanged(re.sub(r"\D", "", entity), kind))
 
     def name(self, word: str) -> str:
+        """The surrogate for one word of a name."""
+        if word in ARABIC_LINKS.split("|"):
+            return word
+        if word.startswith("ال") and len(word) > 4:  # the article stays
+            return "ال" + self.exchanged(word[2:], "name")
+        return self._name(word)
+
+    def _name(self, word: str) -> str:
         """Listed first names stand for each other; other names are exchanged until they are none of these."""
         if listed := self.names.get(word) or self.names.get(word.capitalize()):
             return listed.upper() if word.isupper() else listed
@@ -193,13 +255,14 @@ class Surrogates:
         return ".".join(str(part) for part in (high >> 8, high & 255, low >> 8, low & 255))
 
     @staticmethod
-    def filled(form: str, digits: str) -> str:
-        left = iter(digits)
-        return re.sub(r"\d", lambda _: next(left), form)
+    def filled(form: str, new: str) -> str:
+        """``form`` with its letters and digits replaced in order."""
+        left = iter(new)
+        return re.sub(r"[^\W_]", lambda _: next(left), form)
 
     def replace(self, text: str | None) -> tuple[str | None, list[tuple[str, str, str]]]:
         """The text with surrogates, and ``(kind, entity, surrogate)`` for each place."""
-        places, names = [], set()
+        places, names, people = [], set(), set()
         for match in ENTITIES.finditer(text or ""):
             kind = match.lastgroup if match.lastgroup != "gap" else "card"
             entity, end = match[kind], match.end(kind)
@@ -209,10 +272,18 @@ class Surrogates:
                 places.append((end - len(entity), end, kind, entity))
             if entity and kind in ("titled", "named"):
                 names.update(entity.split(" "))
+            elif kind in ("han", "family") and len(entity) > 1:
+                people.add(entity)
         if names:  # the same people are also mentioned by one name
             mention = re.compile(rf"\b(?:{'|'.join(map(re.escape, sorted(names, key=len, reverse=True)))})\b")
             gaps = zip([0, *(end for _, end, *_ in places)], [*(start for start, *_ in places), len(text)], strict=True)
-            places += [(match.start(), match.end(), "named", match[0]) for start, end in gaps for match in mention.finditer(text, start, end)]
+            places += [(match.start(), match.end(), "named", match[0]) for start, end in gaps
+                       for match in mention.finditer(text, start, end) if not is_month(text, *match.span())]
+            places.sort()
+        if people:
+            mention = re.compile("|".join(sorted(people, key=len, reverse=True)))
+            gaps = zip([0, *(end for _, end, *_ in places)], [*(start for start, *_ in places), len(text)], strict=True)
+            places += [(match.start(), match.end(), "han", match[0]) for start, end in gaps for match in mention.finditer(text, start, end)]
             places.sort()
         found = [(kind, entity, self.made[kind, entity]) for *_, kind, entity in places]
         if not found:
@@ -232,7 +303,7 @@ def _replaced(docs: DataFrame, key: bytes, moved: dict[str, int]) -> DataFrame:
         def row(doc_id, text):
             new, found = surrogates.replace(text)
             return doc_id, new, len(found), [
-                {"kind": kind, "mark": surrogates.mark(kind, entity), "surrogate": made.lower()} for kind, entity, made in set(found)]
+                {"kind": kind, "mark": surrogates.mark(kind, entity), "surrogate": plain(kind, made)} for kind, entity, made in set(found)]
         return row
 
     kind = docs.schema["doc_id"].dataType.simpleString()

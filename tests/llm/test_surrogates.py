@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from sitepulse.llm.surrogates import FIRST_NAMES, Surrogates, luhn, replace_personal_data, surrogate_collisions
+from sitepulse.llm.surrogates import FIRST_NAMES, Surrogates, account_check, luhn, replace_personal_data, surrogate_collisions
 
 
 @pytest.fixture(scope="module")
@@ -84,3 +84,39 @@ def test_tables(spark):
     assert surrogate_collisions(docs, b"k").count() == 0
     assert replace_personal_data(docs.where("false"), b"k").count() == 0
     assert replace_personal_data(docs, b"other").where("doc_id = 4").first().text != found[3][1]
+
+
+@pytest.mark.parametrize("spaced, dense", [
+    ("DE89 3704 0044 0532 0130 00", "DE89370400440532013000"), ("+44 20 7946 0958", "+442079460958"),
+    ("GB29 NWBK 6016 1331 9268 19", "GB29NWBK60161331926819"), ("4111 1111 1111 1111", "4111-1111-1111-1111")])
+def test_grouping_of_digits_makes_no_difference(surrogates, spaced, dense):
+    """Numbers from public examples."""
+    one, other = (surrogates.replace(f"see {number}.")[0] for number in (spaced, dense))
+    assert one != f"see {spaced}." and re.sub(r"\W", "", one) == re.sub(r"\W", "", other)
+    assert len(one) == len(f"see {spaced}.") and len(other) == len(f"see {dense}.")
+
+
+def test_account_numbers_stay_valid(surrogates):
+    assert account_check("DE", "370400440532013000") == 89 and account_check("GB", "NWBK60161331926819") == 29
+    new = re.sub(r"\s", "", surrogates.replace("GB29 NWBK 6016 1331 9268 19")[0])
+    assert new != "GB29NWBK60161331926819" and account_check(new[:2], new[4:]) == int(new[2:4])
+    wrong = re.sub(r"\s", "", surrogates.replace("GB30 NWBK 6016 1331 9268 19")[0])
+    assert account_check(wrong[:2], wrong[4:]) != int(wrong[2:4])
+
+
+def test_words_that_are_names_elsewhere(surrogates):
+    """The person is made up."""
+    new, _ = surrogates.replace("Mr. May came in May 2020, on 3 May and last May. Then May left.")
+    assert new.count("May") == 3 and new.endswith(f"Then {surrogates.name('May')} left.")
+    for text in ("We sailed to San Juan Island.", "It is on Martin Luther Street.", "The Santa Maria Novella."):
+        assert surrogates.replace(text) == (text, [])
+
+
+@pytest.mark.parametrize("text, names", [
+    ("我叫王小明。王小明住在这里。", ["王小明"]), ("昨天李娜女士来了，后来李娜走了。", ["李娜"]), ("他见到了张教授。", ["张"]),
+    ("التقيت السيد أحمد المصري أمس", ["أحمد", "المصري"]), ("اسمها فاطمة بنت خالد", ["فاطمة", "خالد"])])
+def test_names_without_capital_letters(surrogates, text, names):
+    """The people are made up."""
+    new, found = surrogates.replace(text)
+    assert found and not any(name in new for name in names) and len(new.split()) == len(text.split())
+    assert surrogates.replace(text)[0] == new
