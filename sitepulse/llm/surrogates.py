@@ -71,7 +71,8 @@ FIRST_NAMES = {
     ("arabic", "f"): "فاطمة عائشة مريم زينب خديجة سارة ليلى نور هدى أمينة سلمى ريم دينا رانيا".split(),
     ("arabic", "m"): "محمد أحمد علي حسن حسين عمر خالد يوسف إبراهيم محمود مصطفى سعيد كريم طارق سامي".split(),
     # Chinese names begin with the family's.
-    ("han", "family"): list("""王李张刘陈杨黄赵周吴徐孙马胡朱郭何罗高林郑梁谢宋唐许邓冯韩曹曾彭萧蔡潘田董袁于余叶蒋杜苏魏程吕丁沈任姚卢傅钟姜崔谭廖范汪陆金石戴贾韦夏邱方侯邹熊孟秦白江阎薛尹段雷黎史龙陶贺顾毛郝龚邵万钱严武""".strip()),
+    ("han", "family"): list("王李张刘陈杨黄赵周吴徐孙马胡朱郭何罗高林郑梁谢宋唐许邓冯韩曹曾彭萧蔡潘田董袁于余叶蒋杜苏魏程吕"
+                              "丁沈任姚卢傅钟姜崔谭廖范汪陆金石戴贾韦夏邱方侯邹熊孟秦白江阎薛尹段雷黎史龙陶贺顾毛郝龚邵万钱严武"),
 }
 TITLES = "Mrs Mr Ms Miss Dr Prof Herrn Herr Frau Señora Señor Sra Sr Madame Monsieur Mme г-жа г-н".split()
 #: Words before and after a name of any kind.
@@ -117,7 +118,8 @@ ENTITIES = re.compile(rf"""
     |(?<![\w.,+])(?P<phone>\+\d{{1,3}}[ .-]?(?:\(\d{{1,5}}\)[ .-]?)?\d{{2,5}}(?:[ .-]?\d{{2,5}}){{1,4}}
         |\(\d{{3}}\)[ ]?\d{{3}}-\d{{4}}|\d{{3}}-\d{{3}}-\d{{4}})(?![\w-])
     |\b(?:(?:{"|".join(TITLES)})\b\.?|{"|".join(map(re.escape, BEFORE))})[ ](?P<titled>{NOT_TITLED}{SURNAME}(?:[ ]{SURNAME}){{0,2}})
-    |(?:{"|".join(f"(?<={words})" for words in HAN_BEFORE)})(?P<han>[{"".join(FIRST_NAMES["han", "family"])}][\u4e00-\u9fff]{{1,2}})(?![\u4e00-\u9fff])
+    |(?:{"|".join(f"(?<={words})" for words in HAN_BEFORE)})
+        (?P<han>[{"".join(FIRST_NAMES["han", "family"])}][\u4e00-\u9fff]{{1,2}})(?![\u4e00-\u9fff])
     |(?P<family>[{"".join(FIRST_NAMES["han", "family"])}][\u4e00-\u9fff]{{0,2}}?)(?={HAN_AFTER})
     |\b(?:{ARABIC_BEFORE})[ ](?P<arabic>[\u0621-\u064a]+(?:[ ](?:{ARABIC_LINKS})[ ][\u0621-\u064a]+|[ ]ال[\u0621-\u064a]+)*)
     |\b(?P<named>{NOT_TITLED}{SURNAME}(?:[ ]{NOT_TITLED}{SURNAME}){{1,3}})\b""", re.VERBOSE)
