@@ -13,7 +13,7 @@ from sitepulse.schemas import ACTIONS_VIEW, VISITORS_VIEW
 from sitepulse.session import new_run_dir
 from sitepulse.sources import archive as archive_io
 from sitepulse.sources import star as star_io
-from sitepulse.sources import folder_log, tables, views
+from sitepulse.sources import folder_log, tables, views, visitor_sets
 from sitepulse.streaming import speed_layer
 
 PROBE_BOTS = tuple(f"probe-bot-{number}" for number in range(8))
@@ -43,8 +43,9 @@ def erase(spark: SparkSession, names: list[str], *, archive: str, views_root: st
         recent = remaining if horizon is None else remaining.where(F.col("timestamp_bucket") >= horizon)
         _rewrite(spark, speed_layer.running_speed_views(recent), speed["actions"], speed["visitors"])
         replaced += [speed["actions"], speed["visitors"]]
+    visitor_sets.forget(spark, star_root)
     star_io.remove_visitors(spark, star_root, names)
-    replaced.append(star_io.dim_path(star_root, "visitor"))
+    replaced += [star_io.dim_path(star_root, "visitor"), visitor_sets.sets_path(star_root)]
     return [f"{path}/{name}" for path in replaced for name in folder_log.replaced_folders(spark, path)]
 
 
