@@ -24,20 +24,36 @@ def identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def without_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The longest original of each group of equal texts, of several the smallest ``doc_id``.
 
-    Of rows that repeat a ``doc_id`` one stays. Rows without a ``doc_id`` all stay.
+    Different texts that share a ``doc_id`` are different documents. Of rows that repeat a
+    ``doc_id`` with an equal text one stays. Rows without a ``doc_id`` all stay.
     """
-    copies = exact_copies.find_copies(docs, exact_copies.build_index(docs, new_run_dir(spark, "exact_copies")))
-    docs = _without(docs, copies.where(~F.col("kept")))
-    repeated = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if repeated.isEmpty():
+    index = new_run_dir(spark, "exact_copies")
+    exact_copies.add_documents(docs, index)
+    copies = exact_copies.find_copies(docs, index).where(F.col("doc_id").isNotNull())
+    copies, key = copies.withColumnRenamed("text_sha256", "__text"), ["doc_id", "__text"]
+    # Both lists are worked out once, then checked for size and joined.
+    repeated = copies.where("kept").groupBy(key).count().where("count > 1").select(key).checkpoint()
+    dropped = copies.where("not kept").select(key).unionByName(repeated).checkpoint()
+    if dropped.isEmpty():
         return docs
-    return _without(docs, repeated).unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    marked = docs.withColumn("__text", exact_copies.text_hash(F.col("text")))
+    kept = marked.join(bounded_broadcast(dropped), key, "left_anti").select(docs.columns)
+    if repeated.isEmpty():
+        return kept
+    row = F.struct(*[F.col(name) for name in docs.columns])
+    once = (marked.join(bounded_broadcast(repeated), key, "left_semi").groupBy(key)
+            .agg(F.max_by(row, F.length("text")).alias("row")).select("row.*"))
+    return kept.unionByName(once)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each group of near copies."""
-    groups = near_copies.group_near_copies(docs)
-    return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    """The document with the smallest ``doc_id`` of each group of near copies.
+
+    Where texts share a ``doc_id``, they go only if each of them is a copy.
+    """
+    groups = near_copies.group_near_copies(docs).where(F.col("doc_id").isNotNull())
+    copies = groups.groupBy("doc_id").agg(F.every(F.col("doc_id") != F.col("component_id")).alias("all")).where("all")
+    return _without(docs, copies)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

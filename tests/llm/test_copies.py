@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sitepulse.llm import exact_copies, near_copies
 from sitepulse.llm.bit_trie import link_close
@@ -33,8 +35,8 @@ def expected_copies(rows):
 @pytest.mark.parametrize("capacity", [100_000, 2])
 def test_exact_copies_equal_brute_force(spark, tmp_path, capacity):
     docs = spark.createDataFrame(ODD, COLUMNS).repartition(3)
-    index = exact_copies.build_index(docs, str(tmp_path), capacity)
-    found = exact_copies.find_copies(docs, index).collect()
+    exact_copies.add_documents(docs, str(tmp_path), capacity)
+    found = exact_copies.find_copies(docs, str(tmp_path)).collect()
     assert len(found) == len(ODD)
     assert {r.doc_id: (r.keep_id, r.group_size, r.text_sha256) for r in found} == expected_copies(ODD)
     assert all(r.kept == (r.doc_id == r.keep_id) for r in found)
@@ -42,24 +44,62 @@ def test_exact_copies_equal_brute_force(spark, tmp_path, capacity):
 
 def test_repeated_rows_and_empty_tables(spark, tmp_path):
     docs = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a")], "doc_id bigint, text string")
-    found = exact_copies.find_copies(docs, exact_copies.build_index(docs, str(tmp_path / "some"))).collect()
-    assert sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in found) == [
+    none, index = docs.where("false"), str(tmp_path / "some")
+    assert exact_copies.find_copies(docs, index).count() == 0, "an index without documents"
+    exact_copies.add_documents(none, index)
+    assert exact_copies.find_copies(docs, index).count() == 0
+    exact_copies.add_documents(docs, index)
+    assert sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_copies.find_copies(docs, index).collect()) == [
         (1, 1, 3, True), (1, 1, 3, True), (2, 1, 3, False)]
-    none = docs.where("false")
     assert near_copies.group_near_copies(none).count() == 0
-    assert exact_copies.find_copies(docs, exact_copies.build_index(none, str(tmp_path / "none"))).count() == 0
+
+
+def test_later_batches_equal_one_batch(spark, tmp_path):
+    index, rng = str(tmp_path), random.Random(5)
+    rows = [(at, " " * rng.randrange(3) + f"text {rng.randrange(60)}", None, 0) for at in range(200)] + ODD[2:5]
+    rows = [(at, *row[1:]) for at, row in enumerate(rows)]
+    for start, end in ((0, 90), (90, 200), (200, 203)):
+        exact_copies.add_documents(spark.createDataFrame(rows[start:end], COLUMNS), index, capacity=8)
+    found = exact_copies.find_copies(spark.createDataFrame(rows, COLUMNS), index).collect()
+    assert {r.doc_id: (r.keep_id, r.group_size, r.text_sha256) for r in found} == expected_copies(rows)
+    directory = exact_copies.read_directory(spark, index)
+    assert len(set(directory.slots)) > 8 and len(set(directory.folders.values())) > 1
+
+    few = spark.createDataFrame([(1000, "text 7")], COLUMNS.partition(", key")[0])
+    [answer] = exact_copies.find_copies(few, index).collect()
+    assert not answer.kept and answer.text_sha256 == hashlib.sha256(b"text7").hexdigest()
+    entries = exact_copies.read_buckets(spark, index, directory, {directory.slots[0]}, "bigint")
+    assert len(entries.inputFiles()) >= 1
+    read = {row[0] for row in entries.select(F.input_file_name()).distinct().collect()}
+    assert len(read) == 1 and f"bucket={directory.slots[0]}/" in read.pop(), "only that bucket's file is read"
+
+
+def grown(entries, capacity, max_depth):
+    directory = exact_copies.Directory()
+    directory.replace_buckets({0}, entries, capacity, "batch", max_depth)
+    return directory
 
 
 def test_directory_splits_only_overfull_buckets():
     entries = {0b000: 5, 0b001: 5, 0b010: 1, 0b111: 1}
-    directory = exact_copies.grow_directory(entries, capacity=6, max_depth=3)
-    assert len(directory) == 8
+    directory = grown(entries, capacity=6, max_depth=3)
+    assert directory.depth == 3
     load = {}
-    for slot, bucket in enumerate(directory):
+    for slot, bucket in enumerate(directory.slots):
         load[bucket] = load.get(bucket, 0) + entries.get(slot, 0)
     assert max(load.values()) <= 6
-    assert len(set(directory[4:])) == 1, "the half that isn't full stays one bucket"
-    assert len(exact_copies.grow_directory({3: 100}, capacity=6, max_depth=3)) == 8, "equal keys can't be split"
+    assert len(set(directory.slots[4:])) == 1, "the half that isn't full stays one bucket"
+    assert grown({3: 100}, capacity=6, max_depth=3).depth == 3, "equal keys can't be split"
+    full = directory.slots[0]
+    directory.replace_buckets({full}, {0: 7}, 6, "later", 3)
+    assert directory.slots[0] not in load and set(directory.slots[1:]) == set(load) - {full}
+    assert directory.folders[directory.slots[0]] == "later" and directory.folders[directory.slots[7]] == "batch"
+
+
+def test_largest_directory_grows_within_seconds():
+    started = time.monotonic()
+    assert len(set(grown(dict.fromkeys(range(1 << 16), 2), 2, 16).slots)) == 1 << 16
+    assert time.monotonic() - started < 5
 
 
 def brute_force_groups(prints, budget):

@@ -26,6 +26,15 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     assert all(r.decoded == r.text and r.piece_ids for r in found)
 
 
+def test_texts_that_share_an_id_are_kept(spark):
+    rows = [(1, "one text", 1), (2, "one  text", 2), (1, "another text", 3), (3, "third", 4), (3, "th ird", 5),
+            (4, "another text", 6), (None, "third", 7)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, text_sha256 int")
+    found = corpus_pipeline.without_exact_copies(spark, docs, "").collect()
+    assert sorted(r.text_sha256 for r in found) == [2, 3, 5, 7]
+    assert found[0].asDict().keys() == set(docs.columns)
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id bigint, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
