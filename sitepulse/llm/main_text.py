@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import html
 import re
-from dataclasses import dataclass, field
+from collections import Counter
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,31 +50,76 @@ PAGE_HEADS = frozenset(("header", "masthead"))  # inside an article they hold it
 
 @dataclass
 class Path:
+    """A tag path: its last element below the path of that one's parent."""
+
+    parent: int
+    is_frame: bool  # of the whole page
     blocks: int = 0
     length: int = 0
     marks: int = 0
     linked: int = 0
 
 
-@dataclass
-class Blocks:
-    """Text blocks of a page in order, each with its path."""
+class Elements:
+    """Open elements, the innermost last; asking for a name doesn't search them."""
 
-    found: list[tuple[str, str]] = field(default_factory=list)
-    paths: dict[str, Path] = field(default_factory=dict)
-    pieces: list[str] = field(default_factory=list)
-    linked: int = 0
+    def __init__(self):
+        self.names: list[str] = []
+        self.often: Counter[str] = Counter()
+
+    def __contains__(self, name: str) -> bool:
+        return self.often[name] > 0
+
+    def __bool__(self) -> bool:
+        return bool(self.names)
+
+    def open(self, name: str) -> None:
+        self.names.append(name)
+        self.often[name] += 1
+
+    def close(self) -> str:
+        name = self.names.pop()
+        self.often[name] -= 1
+        return name
+
+
+class Blocks(Elements):
+    """Text blocks of a page in order, each with the number of its path.
+
+    Paths are numbered as they are met, so a page takes memory for its elements, not
+    for their depth.
+    """
+
+    def __init__(self):
+        super().__init__()
+        self.found: list[tuple[int, str]] = []
+        self.paths = [Path(0, True)]
+        self.below: dict[tuple[int, str], int] = {}
+        self.at = [0]  # the path of each open element, after that of the page
+        self.pieces: list[str] = []
+        self.linked = 0
+
+    def open(self, name: str) -> None:
+        super().open(name)
+        key = self.at[-1], name
+        if key not in self.below:
+            self.below[key] = len(self.paths)
+            self.paths.append(Path(self.at[-1], name in ("html", "body") and self.paths[self.at[-1]].is_frame))
+        self.at.append(self.below[key])
+
+    def close(self) -> str:
+        self.at.pop()
+        return super().close()
 
-    def end(self, open_elements: list[str]) -> None:
+    def end(self) -> None:
         text = " ".join(html.unescape("".join(self.pieces)).split())
         if text:
-            name = "/".join(open_elements)
-            path = self.paths.setdefault(name, Path())
+            path = self.paths[self.at[-1]]
             path.blocks += 1
             path.length += len(text)
             path.marks += len(PUNCTUATION.findall(text))
             path.linked += min(self.linked, len(text))
-            self.found.append((name, text))
+            self.found.append((self.at[-1], text))
         self.pieces, self.linked = [], 0
 
 
@@ -86,15 +132,15 @@ def is_left_out(name: str, attributes: str, inside_article: bool) -> bool:
     return name in LEFT_OUT or not PURPOSES.isdisjoint(words) or (not inside_article and not PAGE_HEADS.isdisjoint(words))
 
 
-def end_implied(open_elements: list[str], name: str) -> bool:
+def end_implied(elements: Elements, name: str) -> bool:
     """Whether a new element ends the innermost open one, which then needs no end tag."""
-    last = open_elements[-1] if open_elements else ""
+    last = elements.names[-1] if elements else ""
     return last == "p" and name in CLOSES_PARAGRAPH or last == name and name in SELF_CLOSING
 
 
 def read_blocks(page: str) -> Blocks:
     """Cut a page into blocks; broken and unclosed markup is read as browsers do, roughly."""
-    blocks, open_elements, skipped, link, at = Blocks(), [], [], False, 0
+    blocks, skipped, link, at = Blocks(), Elements(), False, 0
     for tag in MARKUP.finditer(page):
         if not skipped:
             said = page[at:tag.start()]
@@ -104,26 +150,26 @@ def read_blocks(page: str) -> Blocks:
         name = (tag["name"] or "").lower()
         if skipped:  # the skipped element and those open in it
             if tag["close"] and name in skipped:
-                while skipped.pop() != name:
+                while skipped.close() != name:
                     pass
                 continue
-            if tag["close"] and name in open_elements:  # its parent ends, and so does the skipped element
-                skipped.clear()
+            if tag["close"] and name in blocks:  # its parent ends, and so does the skipped element
+                skipped = Elements()
             elif tag["close"]:
                 link = link and name != "a"
                 continue
             while end_implied(skipped, name):
-                skipped.pop()
+                skipped.close()
             if skipped:
                 if name and name not in VOID and not tag["attributes"].endswith("/"):
-                    skipped.append(name)
+                    skipped.open(name)
                 continue
         if tag["close"]:
             if name == "a":
                 link = False
-            elif name in open_elements:
-                blocks.end(open_elements)
-                while open_elements.pop() != name:
+            elif name in blocks:
+                blocks.end()
+                while blocks.close() != name:
                     pass
             continue
         if name == "a":
@@ -131,44 +177,49 @@ def read_blocks(page: str) -> Blocks:
         elif name == "br":
             blocks.pieces.append(" ")
         elif name and not tag["attributes"].endswith("/") and is_left_out(
-                name, tag["attributes"], "article" in open_elements or "main" in open_elements):
-            blocks.end(open_elements)
-            if end_implied(open_elements, name):
-                open_elements.pop()
-            skipped.append(name)
+                name, tag["attributes"], "article" in blocks or "main" in blocks):
+            blocks.end()
+            if end_implied(blocks, name):
+                blocks.close()
+            skipped.open(name)
         elif name in BLOCKS:
-            blocks.end(open_elements)
-            if end_implied(open_elements, name):
-                open_elements.pop()
+            blocks.end()
+            if end_implied(blocks, name):
+                blocks.close()
             if name != "hr":
-                open_elements.append(name)
+                blocks.open(name)
     if not skipped:
         blocks.pieces.append(page[at:])
-    blocks.end(open_elements)
+    blocks.end()
     return blocks
 
 
-def content_paths(paths: dict[str, Path]) -> set[str]:
-    names = list(paths)
+def content_paths(blocks: Blocks) -> set[int]:
+    """Numbers of the paths that hold the article."""
+    used = list(dict.fromkeys(path for path, _ in blocks.found))
+    paths = [blocks.paths[number] for number in used]
 
     def smoothed(values: list[float]) -> list[float]:
         return [(2 * value + sum(values[max(0, i - 1):i]) + sum(values[i + 1:i + 2])) / 4 for i, value in enumerate(values)]
 
-    lengths = smoothed([(p.length - p.linked) / p.blocks for p in paths.values()])
-    marks = smoothed([(1 + p.marks) / p.blocks if p.linked < p.length else 0 for p in paths.values()])
+    lengths = smoothed([(p.length - p.linked) / p.blocks for p in paths])
+    marks = smoothed([(1 + p.marks) / p.blocks if p.linked < p.length else 0 for p in paths])
     ratios = [length * mark for length, mark in zip(lengths, marks, strict=True)]
-    chosen = {name for name, ratio in zip(names, ratios, strict=True)
-              if ratio >= CONTENT_SHARE * max(ratios) and paths[name].linked <= MOST_LINKED * paths[name].length}
-    containers = {name.rpartition("/")[0] for name in chosen} - {"", "html", "html/body", "body"}
-    return chosen | {name for name in names if paths[name].linked <= MOST_LINKED * paths[name].length
-                     and any(f"{name}/".startswith(f"{container}/") for container in containers)}
+    least, said = CONTENT_SHARE * max(ratios, default=0), {n for n, p in zip(used, paths, strict=True)
+                                                           if p.linked <= MOST_LINKED * p.length}
+    chosen = {number for number, ratio in zip(used, ratios, strict=True) if ratio >= least and number in said}
+    containers = {blocks.paths[number].parent for number in chosen}
+    inside: list[bool] = []
+    for number, path in enumerate(blocks.paths):  # parents come first
+        inside.append(not path.is_frame and (number in containers or inside[path.parent]))
+    return chosen | {number for number in said if inside[number]}
 
 
 def main_text(page: str | None) -> str:
     """The blocks of the page's article, one to a line; empty for a null or empty page."""
     blocks = read_blocks(page or "")
-    chosen = content_paths(blocks.paths) if blocks.paths else set()
-    return "\n".join(text for name, text in blocks.found if name in chosen)
+    chosen = content_paths(blocks)
+    return "\n".join(text for path, text in blocks.found if path in chosen)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

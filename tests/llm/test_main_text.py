@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import tracemalloc
 
 import pytest
 
@@ -45,6 +46,15 @@ def test_deep_and_long_pages():
     main_text("<a '" * 20_000)
 
 
+def test_memory_grows_with_elements_not_with_their_depth():
+    tracemalloc.start()
+    try:
+        assert main_text("<div>" * 100_000 + BODY) == TEXT
+        assert tracemalloc.get_traced_memory()[1] < 200e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_given_pages(spark, sf001):
     """In the given pages the article element holds exactly the main text."""
     pages = {row.page_id: row.html or "" for row in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
