@@ -10,6 +10,10 @@ each hit the item is laid over the document:
 * its placeholders must be filled consistently: one value of the item always stands
   for the same value in the document, and the other way round.
 
+Items that say too little as a template are found by their exact words: those that are
+mostly placeholders inside any text, very short ones as a line of their own. In scripts
+without spaces each character is a word.
+
 The benchmark is handled in blocks of bounded size, each against all documents, so
 what is sent to the tasks doesn't grow with it.
 """
@@ -26,17 +30,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.llm.batches import flat_map_rows, keep_rows, read_documents
+from sitepulse.llm.domain_scoring import UNSPACED
 from sitepulse.llm.remembered import Remembered
 from sitepulse.session import table_path
 
 WINDOW = 8  # template words
-LEAST_WORDS = 5  # shorter items say too little to be found again
+LEAST_WORDS = 5  # shorter items are found only as a line of their own
 LEAST_COVERED = 0.8  # of an item's template
 LEAST_CONSISTENT = 0.8  # of its placeholders
 SHIFT = 5  # words that may be added or left out between two parts of one occurrence
 BLOCK_ITEMS = 20_000
 
-TOKENS = re.compile(r"\d+(?:[.,:/]\d+)*|[^\W\d_]+|[%€$£¥°]|[.!?\n]")
+TOKENS = re.compile(rf"\d+(?:[.,:/]\d+)*|[^\W\d_{UNSPACED}]+|[{UNSPACED}]|[%€$£¥°]|[.!?\n]")
 UNITS = frozenset("""% € $ £ ¥ ° mm cm m km g kg mg t l ml s min h inch inches feet miles pounds ounces gallons
 metres meters kilometres kilometers grams kilograms litres liters seconds minutes hours days weeks months years
 dollars euros cents degrees percent""".split())
@@ -99,22 +104,28 @@ class Benchmark:
     def __init__(self, items: list[tuple[object, str | None]]):
         self.templates = Templates()
         self.items = []
+        self.lines = defaultdict(list)
         windows = defaultdict(list)
         for item_id, text in items:
             template, values = self.templates.read(text)
             if len(template) < LEAST_WORDS:
+                if len(template):
+                    self.lines[plain(text)].append(item_id)
                 continue
-            self.items.append((item_id, template, values))
             size = min(WINDOW, len(template))
             words = np.convolve(template > max(PLACEHOLDERS.values()), np.ones(size, int), "valid")
-            for at, found in enumerate(window_hashes(template, size)):
-                if words[at] * 2 >= size:  # placeholders alone would match any table of numbers
-                    windows[size].append((found, len(self.items) - 1, at))
+            telling = words * 2 >= size  # placeholders alone would match any table of numbers
+            exact = not telling.any()
+            wanted = values if exact else template
+            for at in np.flatnonzero(telling | exact).tolist():
+                windows[size, exact].append((len(self.items), at))
+            self.items.append((item_id, wanted, values, exact))
         self.windows = {}
-        for size, rows in windows.items():
-            hashes = np.array([row[0] for row in rows], np.uint64)
+        for (size, exact), places in windows.items():
+            own = {item: window_hashes(self.items[item][1], size) for item, _ in places}
+            hashes = np.array([own[item][at] for item, at in places], np.uint64)
             order = np.argsort(hashes, kind="stable")
-            self.windows[size] = hashes[order], [rows[at][1:] for at in order]
+            self.windows[size, exact] = hashes[order], [places[at] for at in order]
 
     def find(self, text: str | None) -> list[tuple[object, float, int]]:
         """``(item_id, covered, changed)`` for each item that the text holds.
@@ -124,22 +135,31 @@ class Benchmark:
         """
         template, values = self.templates.read(text)
         shifts = defaultdict(set)
-        for size, (hashes, places) in self.windows.items():
-            own = window_hashes(template, size)
+        for (size, exact), (hashes, places) in self.windows.items():
+            own = window_hashes(values if exact else template, size)
             first = np.searchsorted(hashes, own)
             for at in np.flatnonzero(hashes[np.minimum(first, len(hashes) - 1)] == own):
                 for place in range(first[at], np.searchsorted(hashes, own[at], "right")):
                     item, start = places[place]
                     shifts[item].add(int(at) - start)
         found = {}
+        if self.lines:
+            for line in (text or "").split("\n"):
+                for item_id in self.lines.get(plain(line), ()):
+                    found[item_id] = 1.0, 0
         for item, starts in shifts.items():
-            item_id, wanted, wanted_values = self.items[item]
-            best = max(map(lambda group: lay_over(template, values, wanted, wanted_values, group), near(starts)))
+            item_id, wanted, wanted_values, exact = self.items[item]
+            said = values if exact else template
+            best = max(lay_over(said, values, wanted, wanted_values, group) for group in near(starts))
             if best[0] >= LEAST_COVERED:
                 found[item_id] = max(found.get(item_id, (0.0, 0)), best)
         return [(item_id, covered, -unchanged) for item_id, (covered, unchanged) in found.items()]
 
 
+def plain(line: str) -> str:
+    return " ".join(line.lower().split())
+
+
 def near(starts: set[int]) -> list[list[int]]:
     """Start positions in groups; neighbours in a group are at most ``SHIFT`` apart."""
     groups: list[list[int]] = []

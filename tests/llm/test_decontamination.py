@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from sitepulse.llm.decontamination import Benchmark, find_benchmark_items, without_benchmark_items
@@ -38,6 +40,46 @@ def test_other_texts_are_clean(benchmark):
     assert benchmark.find(None) == benchmark.find("") == []
 
 
+def test_items_that_say_little_are_found_by_their_exact_words(benchmark):
+    assert benchmark.find("So:\n too  SHORT.\nIndeed") == [(4, 1.0, 0)]
+    assert benchmark.find("This is too short. Indeed") == []
+    assert benchmark.find("Count 1 2 3 4 5 6 7 8 9 10 11 12 now") == [(5, 1.0, 0)]
+    assert benchmark.find("Count 1 2 3 4 5 6 7 8 99 98 97 96 now") == []
+
+
+def test_scripts_without_spaces():
+    question = "小明有12个苹果,他给了朋友5个苹果,还剩下多少个苹果?"
+    known = Benchmark([(1, question)])
+    assert known.find(f"前言。{question}后记。") == [(1, 1.0, 0)]
+    assert known.find(question.replace("12", "30").replace("5", "7")) == [(1, 1.0, 2)]
+    assert known.find("小明有一个苹果和两个梨,今天天气很好,我们去公园玩。") == []
+
+
+def brute_force(text, question):
+    """The best share of a question's words found in order, one after the other, at any place of a text."""
+    said, wanted = text.lower().split(), question.lower().split()
+    return max(sum(a == b for a, b in zip(said[at:at + len(wanted)], wanted)) for at in range(len(said))) / len(wanted)
+
+
+def test_changed_words_equal_brute_force():
+    """Texts of small letters only, so a template is its words."""
+    rng = random.Random(4)
+    words = [a + b + c for a in "bdfgklmnpr" for b in "aeiou" for c in "stx"]
+    questions = {at: " ".join(rng.sample(words, 20)) for at in range(20)}
+    known, hits = Benchmark(list(questions.items())), 0
+    for _ in range(300):
+        item = rng.randrange(20)
+        said = questions[item].split()
+        start = rng.randrange(13)
+        for at in {rng.choice([*range(start), *range(start + 8, 20)]) for _ in range(rng.randrange(8))}:
+            said[at] = "changed"  # eight words in a row stay
+        text = " ".join([*rng.sample(words, 30), *said, *rng.sample(words, 30)])
+        expected = {at for at, question in questions.items() if brute_force(text, question) >= 0.8}
+        assert {found[0] for found in known.find(text)} == expected
+        hits += len(expected)
+    assert 50 < hits < 290
+
+
 def test_tables(spark):
     docs = spark.createDataFrame([(1, f"x {QUESTION}", "a"), (1, f"x {QUESTION}", "a"), (2, None, "b"), (3, "clean", None),
                                   (4, "word " * 60_000 + QUESTION, "c")], "doc_id bigint, text string, item_id string")
