@@ -55,6 +55,19 @@ def test_scores_equal_brute_force(spark, monkeypatch, frequent, counted):
         assert np.allclose([row.target_loss, row.background_loss, row.score], [own, other, own - other], atol=1e-6)
 
 
+def test_documents_pass_on_their_words_packed(spark, monkeypatch):
+    """Made-up texts of 200 words: a few lines for each part of the model, not one for each word."""
+    texts = [(i, " ".join(f"word{i * 150 + n}" for n in range(200))) for i in range(20)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string").coalesce(1)
+    none = np.empty(0, np.int64)
+    packed = domain_scoring.pack_grams(docs.selectExpr("*", "doc_id = 1 as is_target"), none, (none, none), 3)
+    assert packed.count() == 20 + 3
+    whole = {r.doc_id: r.score for r in score_documents(docs, docs.where("doc_id = 1")).collect()}
+    monkeypatch.setattr(domain_scoring, "MODEL_PART", 500)
+    monkeypatch.setattr(domain_scoring, "COUNTED", 1_000)
+    assert {r.doc_id: r.score for r in score_documents(docs, docs.where("doc_id = 1")).collect()} == pytest.approx(whole)
+
+
 def test_word_use_tells_target_from_background(spark):
     """The same letters in the same words, in another order."""
     docs = spark.createDataFrame([(1, "red fox sees old dog"), (2, "old dog sees red fox"), (3, "red fox sees old dog"),
