op5_surrogates: look for personal data only where it can begin

Symptom: Replacing personal data took 798 CPU seconds a GB of documents, nearly all of it in Python, and long runs of letters such as encoded files took time that grew with the square of their length.
Evidence: Profiling showed that almost all time went into one pattern, whose every alternative was tried at every character; the one for e-mail addresses read the rest of the word each time.
Fix: The pattern first asks whether a word or number begins there, and tries addresses once for each run of characters or right behind another entity. What it finds and in which order stays the same.
Effect: at 0.6 GB of input CPU 682 -> 383 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 52 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5889 -> 2196 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.21 -> 12.21 GB, longest task 139 -> 58 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 297 -> 210 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -26,7 +26,7 @@ import hashlib
 import hmac
 import random
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,26 +106,40 @@ ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìò
              "".join(letter for letter in map(chr, range(0x4E00, 0x9FA6)) if letter not in HAN_GIVEN))
 GROUPS = {letter: (group, at) for group in ALPHABETS for at, letter in enumerate(group)}
 
-SURNAME = r"(?:[^\W\d_a-zа-яß-ÿ][^\W\d_]+(?:[-'’][^\W\d_]+)*)"
+CAPITAL = r"[^\W\d_a-zа-яß-ÿ]"
+SURNAME = rf"(?:{CAPITAL}[^\W\d_]+(?:[-'’][^\W\d_]+)*)"
 NO_NAMES = "Sir Sirs Madam Customer Customers Friend Friends Colleague Colleagues Team All Everyone".split()  # after Dear
 NOT_TITLED = rf"(?!(?:{'|'.join(TITLES + NO_NAMES)})\b)"
-ENTITIES = re.compile(rf"""
-    (?P<email>[\w.+%-]+@[\w-]+(?:\.[\w-]+)+)
-    |(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){{3}}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)
+HAN_FAMILY = "".join(FIRST_NAMES["han", "family"])
+EMAIL = r"(?P<email>[\w.+%-]+@[\w-]+(?:\.[\w-]+)+)"
+#: Entities begin where a word or number does, Chinese names also within a run of letters. This and the kind of the first
+#: character are asked first, since most places in a text begin none. ``entities_in`` adds addresses right behind an entity.
+ENTITIES = re.compile(rf"""(?:(?<!\w)|(?=[{HAN_FAMILY}]))(?:
+    (?<![\w.+%-]){EMAIL}
+    |(?=[\d+(])(?:(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){{3}}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)
+        |(?<![\w.,-])(?P<card>\d{{4}}(?P<gap>[ -]?)\d{{4}}(?P=gap)\d{{4}}(?P=gap)\d{{1,7}})(?![\w-]|[.,]\d)
+        |(?<!\w)(?P<ssn>\d{{3}}-\d{{2}}-\d{{4}})(?![\w-])
+        |(?<![\w.,+])(?P<phone>\+\d{{1,3}}[ .-]?(?:\(\d{{1,5}}\)[ .-]?)?\d{{2,5}}(?:[ .-]?\d{{2,5}}){{1,4}}
+            |\(\d{{3}}\)[ ]?\d{{3}}-\d{{4}}|\d{{3}}-\d{{3}}-\d{{4}})(?![\w-]))
     |(?<![\w+])(?P<iban>[A-Z]{{2}}\d{{2}}(?:[ ]?[A-Z0-9]{{4}}){{3,7}}(?:[ ]?[A-Z0-9]{{1,3}})?)(?!\w)
-    |(?<![\w.,-])(?P<card>\d{{4}}(?P<gap>[ -]?)\d{{4}}(?P=gap)\d{{4}}(?P=gap)\d{{1,7}})(?![\w-]|[.,]\d)
-    |(?<!\w)(?P<ssn>\d{{3}}-\d{{2}}-\d{{4}})(?![\w-])
-    |(?<![\w.,+])(?P<phone>\+\d{{1,3}}[ .-]?(?:\(\d{{1,5}}\)[ .-]?)?\d{{2,5}}(?:[ .-]?\d{{2,5}}){{1,4}}
-        |\(\d{{3}}\)[ ]?\d{{3}}-\d{{4}}|\d{{3}}-\d{{3}}-\d{{4}})(?![\w-])
     |\b(?:(?:{"|".join(TITLES)})\b\.?|{"|".join(map(re.escape, BEFORE))})[ ](?P<titled>{NOT_TITLED}{SURNAME}(?:[ ]{SURNAME}){{0,2}})
-    |(?:{"|".join(f"(?<={words})" for words in HAN_BEFORE)})
-        (?P<han>[{"".join(FIRST_NAMES["han", "family"])}][\u4e00-\u9fff]{{1,2}})(?![\u4e00-\u9fff])
-    |(?P<family>[{"".join(FIRST_NAMES["han", "family"])}][\u4e00-\u9fff]{{0,2}}?)(?={HAN_AFTER})
+    |(?=[{HAN_FAMILY}])(?:(?:{"|".join(f"(?<={words})" for words in HAN_BEFORE)})
+            (?P<han>[{HAN_FAMILY}][\u4e00-\u9fff]{{1,2}})(?![\u4e00-\u9fff])
+        |(?P<family>[{HAN_FAMILY}][\u4e00-\u9fff]{{0,2}}?)(?={HAN_AFTER}))
     |\b(?:{ARABIC_BEFORE})[ ](?P<arabic>[\u0621-\u064a]+(?:[ ](?:{ARABIC_LINKS})[ ][\u0621-\u064a]+|[ ]ال[\u0621-\u064a]+)*)
-    |\b(?P<named>{NOT_TITLED}{SURNAME}(?:[ ]{NOT_TITLED}{SURNAME}){{1,3}})\b""", re.VERBOSE)
+    |\b(?={CAPITAL})(?P<named>{NOT_TITLED}{SURNAME}(?:[ ]{NOT_TITLED}{SURNAME}){{1,3}})\b)""", re.VERBOSE)
+STARTS_WITH_EMAIL = re.compile(EMAIL)
 LISTED = frozenset(name for names in FIRST_NAMES.values() for name in names)
 
 
+def entities_in(text: str) -> Iterator[re.Match]:
+    """Matches of ``ENTITIES`` from left to right; an e-mail address may also begin right behind another entity."""
+    at = 0
+    while match := STARTS_WITH_EMAIL.match(text, at) or ENTITIES.search(text, at):
+        yield match
+        at = match.end()
+
+
 def person_in(words: str, after: str) -> str:
     """The name at the end of some capitalized words: from a first name on, or all of them if ``after`` tells of a person."""
     parts = words.split(" ")
@@ -265,7 +279,7 @@ class Surrogates:
     def replace(self, text: str | None) -> tuple[str | None, list[tuple[str, str, str]]]:
         """The text with surrogates, and ``(kind, entity, surrogate)`` for each place."""
         places, names, people = [], set(), set()
-        for match in ENTITIES.finditer(text or ""):
+        for match in entities_in(text or ""):
             kind = match.lastgroup if match.lastgroup != "gap" else "card"
             entity, end = match[kind], match.end(kind)
             if kind == "named":

@@ -6,7 +6,9 @@ import re
 
 import pytest
 
-from sitepulse.llm.surrogates import FIRST_NAMES, Surrogates, account_check, luhn, replace_personal_data, surrogate_collisions
+from sitepulse.llm.surrogates import (
+    FIRST_NAMES, Surrogates, account_check, entities_in, luhn, replace_personal_data, surrogate_collisions,
+)
 
 
 @pytest.fixture(scope="module")
@@ -120,3 +122,21 @@ def test_names_without_capital_letters(surrogates, text, names):
     new, found = surrogates.replace(text)
     assert found and not any(name in new for name in names) and len(new.split()) == len(text.split())
     assert surrogates.replace(text)[0] == new
+
+
+@pytest.mark.parametrize("text, entities", [
+    ("Mr. Smith.x@mail.example.com", [("titled", "Smith"), ("email", ".x@mail.example.com")]),
+    ("212-555-0147@b.org or 10.0.0.1.x@b.org", [("email", "212-555-0147@b.org"), ("email", "10.0.0.1.x@b.org")]),
+    ("a@b@c.org, (10.0.0.1)", [("email", "b@c.org"), ("ip", "10.0.0.1")]), ("x212-555-0147, tel.212-555-0147", []),
+    ("王先生@b.org", [("email", "王先生@b.org")]), ("abc王先生", [("family", "王")]),
+    ("-Emily Johnson, _Emily Johnson", [("named", "Emily Johnson")]), ("", [])])
+def test_where_entities_begin(text, entities):
+    """The people, addresses and numbers are made up."""
+    assert [(match.lastgroup, match[match.lastgroup]) for match in entities_in(text)] == entities
+
+
+def test_long_runs_of_letters(surrogates):
+    """Encoded files in a text are such runs; the address is made up."""
+    run = "x" * 1_000_000
+    new, found = surrogates.replace(f"{run} a@b.org")
+    assert new.startswith(f"{run} ") and [entity for _, entity, _ in found] == ["a@b.org"]
